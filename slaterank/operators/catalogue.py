@@ -104,7 +104,7 @@ def rating_and_star(catalogue: DataFrame) -> DataFrame:
     ``star`` is the highest N with an 'N Star' property, else -1.
     """
     props = F.col("property_list")
-    flags = {name: F.array_contains(props, p).cast("int") for name, p in RATING_PROPERTIES}
+    flags = {name: F.array_contains(props, p).cast("int") for name, p, _ in RATING_PROPERTIES}
     out = catalogue.select("item_id", *[c.alias(n) for n, c in flags.items()], props)
     values = [F.col(name) * score for name, _, score in RATING_PROPERTIES]
     present = [F.col(name) == 1 for name, _, _ in RATING_PROPERTIES]

@@ -19,6 +19,7 @@ from slaterank.operators import catalogue as cat_ops
 from slaterank.operators import items as item_ops
 from slaterank.operators import log as log_ops
 from slaterank.operators import sessions as sess_ops
+from slaterank.session import checkpoint_root
 from slaterank.sources.tables import (
     data_path,
     read_event_log,
@@ -33,10 +34,19 @@ VALIDATION_CUTOFF = 1541408400
 class ClickLog:
     """Tables of one data folder: raw inputs and shared derived tables."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, cutoff: int = VALIDATION_CUTOFF):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        cutoff: int = VALIDATION_CUTOFF,
+        checkpoint: bool = False,
+    ):
         self.spark = spark
         self.data_dir = data_dir
         self.cutoff = cutoff
+        self.checkpoint = checkpoint
+        if checkpoint:
+            checkpoint_root(spark)
 
     # Raw inputs ---------------------------------------------------------
     @cached_property
@@ -64,7 +74,13 @@ class ClickLog:
 
     @cached_property
     def annotated(self) -> DataFrame:
-        return sess_ops.annotate_actions(self.log)
+        """The log with its session annotations.
+
+        With ``checkpoint`` set it is stored once in the checkpoint folder:
+        it feeds the targets, the per-item summaries and the transitions.
+        """
+        a = sess_ops.annotate_actions(self.log)
+        return a.checkpoint() if self.checkpoint else a
 
     @cached_property
     def targets(self) -> DataFrame:

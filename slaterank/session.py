@@ -37,3 +37,21 @@ def local_session(
         d = checkpoint_dir or spark.conf.get("spark.checkpoint.dir", None)
         spark.sparkContext.setCheckpointDir(d or tempfile.mkdtemp(prefix="slaterank-ckpt-"))
     return spark
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and job outputs.
+
+    Uses the checkpoint folder the session already names (the SparkContext's,
+    or ``spark.checkpoint.dir``). Only when none is set does it fall back to a
+    folder inside the session's warehouse directory, which on a cluster is
+    shared storage, and registers it as the checkpoint folder.
+    """
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not d:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        d = warehouse.rstrip("/") + "/slaterank_checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(d)
+    return sc.getCheckpointDir() or d
