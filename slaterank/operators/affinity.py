@@ -9,7 +9,7 @@ log rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slaterank.functions.kernels import CLICKOUT, avg_rank, safe_div
@@ -111,12 +111,17 @@ def transition_score(cands: DataFrame, likelihood: DataFrame) -> DataFrame:
 
 
 def context_clicks(clicks: DataFrame, context: str) -> DataFrame:
-    """Clicks per (context, item) and per context, from hist clicks."""
+    """Clicks per (context, item) and per context, from hist clicks.
+
+    Both counts are grouped aggregates with map-side partial aggregation, so a
+    hot city never lands in one task; the per-context totals are a table the
+    size of the context list.
+    """
     per_item = clicks.groupBy(context, F.col("reference").alias("impression")).agg(
         F.count(F.lit(1)).alias("ctx_item_clicks")
     )
-    total = F.sum("ctx_item_clicks").over(Window.partitionBy(context))
-    return per_item.withColumn("ctx_clicks", total)
+    totals = clicks.groupBy(context).agg(F.count(F.lit(1)).alias("ctx_clicks"))
+    return per_item.join(totals, context)
 
 
 def click_share(cands: DataFrame, clicks: DataFrame, context: str, name: str) -> DataFrame:

@@ -10,7 +10,7 @@ row per action.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slaterank.functions.kernels import CLICKOUT, ITEM_ACTIONS, VIEW_ACTIONS, safe_div
@@ -230,12 +230,11 @@ def transitions(annotated: DataFrame) -> DataFrame:
 
 def transition_likelihood(annotated: DataFrame) -> DataFrame:
     """P(previous item | clicked item) = n(ref, last) / n(ref)."""
-    pairs = transitions(annotated).groupBy("reference", "last_reference").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    n_ref = F.sum("n").over(Window.partitionBy("reference"))
-    return pairs.withColumns(
-        {"n_ref": n_ref, "likelihood": (F.col("n") / n_ref).cast("double")}
+    moves = transitions(annotated)
+    pairs = moves.groupBy("reference", "last_reference").agg(F.count(F.lit(1)).alias("n"))
+    per_ref = moves.groupBy("reference").agg(F.count(F.lit(1)).alias("n_ref"))
+    return pairs.join(per_ref, "reference").withColumn(
+        "likelihood", (F.col("n") / F.col("n_ref")).cast("double")
     )
 
 

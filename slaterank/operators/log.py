@@ -179,7 +179,7 @@ def category_frequencies(log: DataFrame) -> DataFrame:
         ).alias("a")
     ).select("a.attribute", "a.value")
     counts = long.groupBy("attribute", "value").agg(F.count(F.lit(1)).alias("rows"))
-    total = F.sum("rows").over(Window.partitionBy("attribute"))
-    return counts.select(
-        "attribute", "value", "rows", (F.col("rows") / total).cast("double").alias("share")
+    totals = counts.groupBy("attribute").agg(F.sum("rows").alias("_total"))
+    return counts.join(totals, "attribute").select(
+        "attribute", "value", "rows", (F.col("rows") / F.col("_total")).cast("double").alias("share")
     )
