@@ -56,8 +56,9 @@ def coclick_score(
     """Co-click count between the candidate and the session's earliest clicked
     item that has an edge to it, with its slate normalisation.
 
-    ``sv2v_score_norm`` follows the reference formula score - mean / std; set
-    ``true_zscore`` for (score - mean) / std.
+    ``sv2v_score_norm`` is score - mean / std (the mean divided by the
+    deviation, subtracted from the score) by default; set ``true_zscore`` for
+    (score - mean) / std.
 
     The candidate is paired only with its own session's distinct clicked items
     (a join on the session), and those pairs are looked up in the edge table;
