@@ -230,3 +230,30 @@ def session_hist_clicks(log: DataFrame) -> DataFrame:
     return log.filter(
         _hist() & (F.col("action_type") == CLICKOUT) & F.col("reference").isNotNull()
     )
+
+
+def city_switches(log: DataFrame) -> DataFrame:
+    """Per target: city changes in its session up to it, and whether it is in
+    the session's first city.
+
+    ``city_switches`` counts consecutive action pairs (by step) whose cities
+    differ, up to and including the target; ``in_first_city`` is 1 when the
+    target's city is the city of the session's lowest step. A user comparing
+    destinations behaves differently from one who stayed on one city.
+    """
+    changed = (F.col("city") != F.lag("city").over(_session_order())).cast("int")
+    steps = log.select(
+        "session_id", "step", "city", "is_y",
+        F.coalesce(changed, F.lit(0)).alias("_changed"),
+        F.first("city").over(_session_order()).alias("_first_city"),
+    )
+    running = F.sum("_changed").over(
+        _session_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    out = steps.withColumn("city_switches", running.cast("bigint"))
+    return out.filter(F.col("is_y") == 1).select(
+        "session_id",
+        "step",
+        "city_switches",
+        (F.col("city") == F.col("_first_city")).cast("int").alias("in_first_city"),
+    )

@@ -532,3 +532,9 @@ def popular_items_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clickouts(log: DataFrame) -> DataFrame:
     return log.filter(F.col("action_type") == CLICKOUT)
+
+
+def session_city_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City changes before each target and whether it is in the first city."""
+    c = ClickLog(spark, data_dir)
+    return sess_ops.city_switches(c.log)
