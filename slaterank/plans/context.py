@@ -19,7 +19,7 @@ from slaterank.operators import catalogue as cat_ops
 from slaterank.operators import items as item_ops
 from slaterank.operators import log as log_ops
 from slaterank.operators import sessions as sess_ops
-from slaterank.session import checkpoint_root
+from slaterank.session import shared_root
 from slaterank.sources.tables import (
     data_path,
     read_event_log,
@@ -46,7 +46,7 @@ class ClickLog:
         self.cutoff = cutoff
         self.checkpoint = checkpoint
         if checkpoint:
-            checkpoint_root(spark)
+            shared_root(spark)
 
     # Raw inputs ---------------------------------------------------------
     @cached_property

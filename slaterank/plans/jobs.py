@@ -26,7 +26,7 @@ from slaterank.operators import log as log_ops
 from slaterank.operators import metrics as metric_ops
 from slaterank.operators import sessions as sess_ops
 from slaterank.plans.context import ClickLog
-from slaterank.session import checkpoint_root
+from slaterank.session import shared_root
 from slaterank.sources.tables import write_csv, write_table
 
 CAND_KEY = ["session_id", "step", "position"]
@@ -35,7 +35,7 @@ TARGET_KEY = ["session_id", "step"]
 
 def output_root(spark: SparkSession) -> str:
     """Shared folder for tables a job leaves behind: the checkpoint folder."""
-    return checkpoint_root(spark)
+    return shared_root(spark)
 
 
 def output_path(spark: SparkSession, name: str) -> str:

@@ -8,9 +8,11 @@ UI off.
 
 from __future__ import annotations
 
+import re
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(
@@ -32,27 +34,44 @@ def local_session(
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if not spark.sparkContext.getCheckpointDir():
-        d = checkpoint_dir or spark.conf.get("spark.checkpoint.dir", None)
-        spark.sparkContext.setCheckpointDir(d or tempfile.mkdtemp(prefix="slaterank-ckpt-"))
+    if checkpoint_dir:
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
+    shared_root(spark)
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job outputs.
+def shared_root(spark: SparkSession) -> str:
+    """The folder that the driver and every executor can reach.
 
-    Uses the checkpoint folder the session already names (the SparkContext's,
-    or ``spark.checkpoint.dir``). Only when none is set does it fall back to a
-    folder inside the session's warehouse directory, which on a cluster is
-    shared storage, and registers it as the checkpoint folder.
+    This is the folder named in ``spark.checkpoint.dir`` (or given to
+    ``setCheckpointDir``). It is the same for every session with that setting,
+    so a later session finds what an earlier one left. A local session without
+    the setting gets a temporary folder; a cluster session without it is an
+    error, because a machine-local folder would lose data there.
     """
+    named = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
-    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        d = warehouse.rstrip("/") + "/slaterank_checkpoints"
+    if not named and sc.getCheckpointDir():
+        named = sc.getCheckpointDir().rstrip("/").rpartition("/")[0]
+    if not named:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        named = tempfile.mkdtemp(prefix="slaterank-")
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(d)
-    return sc.getCheckpointDir() or d
+        sc.setCheckpointDir(named)
+    return named.rstrip("/")
+
+
+def stored(df: DataFrame, label: str, **options: str) -> DataFrame:
+    """Write ``df`` as Parquet into the shared folder and read it back.
+
+    Cuts the lineage so that lost executors cost one task, lets readers prune
+    columns, and gives the planner the real size for its choice of join.
+    """
+    path = f"{shared_root(df.sparkSession)}/tables/{label}-{uuid.uuid4().hex}"
+    df.write.options(**options).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

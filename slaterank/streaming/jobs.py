@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slaterank.functions.kernels import CLICKOUT, split_pipe
-from slaterank.session import checkpoint_root
+from slaterank.session import shared_root
 from slaterank.sources.tables import EVENT_LOG_SCHEMA, data_path
 
 SECONDS_PER_DAY = 86_400
@@ -37,7 +37,7 @@ SECONDS_PER_DAY = 86_400
 def _stream_dirs(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
     """(checkpoint, output) folders of one stream over one source path."""
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    root = os.path.join(checkpoint_root(spark), "slaterank", "streams", f"{name}-{tag}")
+    root = os.path.join(shared_root(spark), "slaterank", "streams", f"{name}-{tag}")
     return os.path.join(root, "checkpoint"), os.path.join(root, "table")
 
 
