@@ -12,6 +12,8 @@ an empty result. Input columns named like an output column are replaced.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,51 +24,78 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MAX_HOST_FAILURE = 0.5
+PLACE_BITS = 24
 
 
 def _without(text: Column, characters: str) -> Column:
     return F.translate(text, characters, "")
 
 
+def _covered(at: Column) -> Column:
+    """How many words the windows that start ``at`` cover together."""
+    places = F.transform(at, lambda i: F.array(i, i + 1, i + 2))
+    return F.size(F.array_distinct(F.flatten(places))).cast("long")
+
+
 def repeated_words(text: Column) -> Column:
     """Words inside a window of three words that occurs twice or more in ``text``.
 
-    Windows are compared by hash first. Only texts with equal hashes sort their
-    windows, which brings equal ones together; the words themselves then decide.
+    A window is sorted as one number, its hash above its place, so equal windows
+    become neighbours cheaply. Where neighbours with one hash have different words,
+    or a text has more words than places fit, the words themselves are sorted.
     """
+    low = (1 << PLACE_BITS) - 1
 
-    def windows(w: Column, of) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.size(w) - 3), of)
+    def window(w: Column, i: Column) -> Column:
+        return F.struct(w[i], w[i + 1], w[i + 2])
 
-    def hashed(w: Column, i: Column) -> Column:
-        return F.xxhash64(w[i], w[i + 1], w[i + 2])
+    def place(key: Column) -> Column:
+        return key.bitwiseAND(low).cast("int")
 
-    def full(w: Column, i: Column) -> Column:
-        return F.struct(
-            F.struct(hashed(w, i), w[i], w[i + 1], w[i + 2]).alias("words"), i.alias("at")
-        )
-
-    def covered(s: Column) -> Column:
+    def twins(s: Column, same: Callable[[Column, Column], Column]) -> Column:
         def twin(x: Column, j: Column) -> Column:
-            before = (j > 0) & (F.get(s, j - 1)["words"] == x["words"])
-            after = F.get(s, j + 1)["words"] == x["words"]
-            return F.coalesce(before, F.lit(False)) | F.coalesce(after, F.lit(False))
+            before = F.when(j > 0, same(x, F.get(s, j - 1)))
+            return F.coalesce(before, F.lit(False)) | F.coalesce(
+                same(x, F.get(s, j + 1)), F.lit(False)
+            )
+
+        return F.filter(s, twin)
 
-        at = F.transform(
-            F.filter(s, twin), lambda x: F.array(x["at"], x["at"] + 1, x["at"] + 2)
+    def same_hash(x: Column, y: Column) -> Column:
+        return F.shiftrightunsigned(x.bitwiseXOR(y), PLACE_BITS) == 0
+
+    def by_words(w: Column) -> Column:
+        full = F.transform(
+            F.sequence(F.lit(0), F.size(w) - 3),
+            lambda i: F.struct(window(w, i).alias("words"), i.alias("at")),
+        )
+        found = let(F.sort_array(full), lambda s: twins(s, lambda x, y: x["words"] == y["words"]))
+        return _covered(found["at"])
+
+    def by_hash(w: Column) -> Column:
+        keys = F.transform(
+            F.sequence(F.lit(0), F.size(w) - 3),
+            lambda i: F.xxhash64(w[i], w[i + 1], w[i + 2]).bitwiseAND(~low).bitwiseOR(i),
         )
-        return F.size(F.array_distinct(F.flatten(at)))
+
+        def count(t: Column) -> Column:
+            def clash(x: Column, j: Column) -> Column:
+                y = F.get(t, j - 1)
+                return (j > 0) & same_hash(x, y) & (window(w, place(x)) != window(w, place(y)))
+
+            clashes = F.size(F.filter(t, clash)) > 0
+            return F.when(clashes, by_words(w)).otherwise(_covered(F.transform(t, place)))
+
+        return let(let(F.sort_array(keys), lambda s: twins(s, same_hash)), count)
 
     def count(w: Column) -> Column:
-        hashes = windows(w, lambda i: hashed(w, i))
-        unique = let(hashes, lambda h: F.size(F.array_distinct(h)) == F.size(h))
         return (
-            F.when(F.size(w) < 4, 0)
-            .when(unique, 0)
-            .otherwise(let(F.sort_array(windows(w, lambda i: full(w, i))), covered))
+            F.when(F.size(w) < 4, F.lit(0).cast("long"))
+            .when(F.size(w) > low, by_words(w))
+            .otherwise(by_hash(w))
         )
 
-    return let(words(text), count).cast("long")
+    return let(words(text), count)
 
 
 def repeated_lines(text: Column) -> Column:
