@@ -184,7 +184,7 @@ def item_property_svd(
     rows = [(p, *[float(x) for x in v[i]]) for i, p in enumerate(names)]
     vectors = spark.createDataFrame(rows, schema)
     proj = (
-        matrix.join(F.broadcast(vectors), "property")
+        matrix.join(vectors, "property")
         .groupBy("item_id")
         .agg(
             *[

@@ -31,10 +31,11 @@ LOG_COLUMNS = [
 
 
 def stack_splits(train: DataFrame, test: DataFrame, train_prefix: str = "t") -> DataFrame:
-    """Train and test actions in one frame, each row once, with ``is_train``.
+    """Train and test actions in one frame, each action once, with ``is_train``.
 
     Train session ids get ``train_prefix`` so that a test session reusing a
-    train session's code stays a separate session. Exact repeated rows are
+    train session's code stays a separate session. Rows that
+    repeat a session's step are copies (so columns nobody asks for need not be read) and
     dropped after the data is partitioned by session, so the deduplication
     and every later window share one shuffle.
     """
@@ -45,7 +46,7 @@ def stack_splits(train: DataFrame, test: DataFrame, train_prefix: str = "t") ->
         }
     )
     te = test.select(*LOG_COLUMNS).withColumn("is_train", F.lit(0))
-    return tr.unionByName(te).repartition("session_id").dropDuplicates()
+    return tr.unionByName(te).repartition("session_id").dropDuplicates(["is_train", "session_id", "step"])
 
 
 def target_flag() -> Column:

@@ -19,7 +19,7 @@ from slaterank.operators import catalogue as cat_ops
 from slaterank.operators import items as item_ops
 from slaterank.operators import log as log_ops
 from slaterank.operators import sessions as sess_ops
-from slaterank.session import shared_root
+from slaterank.session import shared_root, stored
 from slaterank.sources.tables import (
     data_path,
     read_event_log,
@@ -69,18 +69,23 @@ class ClickLog:
 
     # Log ------------------------------------------------------------------
     @cached_property
-    def log(self) -> DataFrame:
+    def prepared(self) -> DataFrame:
         return log_ops.prepare_log(self.train_raw, self.test_raw)
 
+    @property
+    def log(self) -> DataFrame:
+        """The prepared log; the stored one if there is one."""
+        return self.annotated if self.checkpoint else self.prepared
+
     @cached_property
     def annotated(self) -> DataFrame:
         """The log with its session annotations.
 
-        With ``checkpoint`` set it is stored once in the checkpoint folder:
-        it feeds the targets, the per-item summaries and the transitions.
+        With ``checkpoint`` set it is stored once in the shared folder and everything
+        else is built from that table, each reader loading its own columns only.
         """
-        a = sess_ops.annotate_actions(self.log)
-        return a.checkpoint() if self.checkpoint else a
+        a = sess_ops.annotate_actions(self.prepared)
+        return stored(a, "annotated-log") if self.checkpoint else a
 
     @cached_property
     def targets(self) -> DataFrame:

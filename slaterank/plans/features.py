@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slaterank.functions.kernels import not_negative
 from slaterank.operators import affinity as aff
 from slaterank.operators import candidates as cand_ops
 from slaterank.operators import catalogue as cat_ops
@@ -48,6 +49,7 @@ TARGET_FEATURES = (
 
 CANDIDATE_FEATURES = (
     ["pos_rate", "n_imps", "price", "price_norm", "price_norm_rank", "discount_rate"]
+    + ["co_pos_min", "co_pos_mean", "co_pos_max"]
     + ["co_pos_min_diff", "co_pos_mean_diff", "clickouted_pos_max_diff"]
     + ["is_last", "elapsed_time_between_is_last", "etbil_x_pr", "is_last_last"]
     + ["clickouted", "clickouted_price_diff", "precnt_ratio"]
@@ -64,7 +66,7 @@ CANDIDATE_FEATURES = (
     + [f"{c}_at_rate" for c, _ in item_ops.ITEM_ACTION_CODES]
     + [f"{c}_at_rate_rank" for c, _ in item_ops.ITEM_ACTION_CODES]
     + ["ctrbycity", "ctrbycity_rank", "ctrbyplatform", "ctrbyplatform_rank", "ctrbytsh24"]
-    + ["bayes_li", "sv2v_score", "sv2v_score_norm"]
+    + ["bayes_li", "sv2v_score", "sv2v_score_mean", "sv2v_score_std", "sv2v_score_norm"]
 )
 
 
@@ -144,7 +146,7 @@ def build_feature_matrix(c: ClickLog, min_coverage: float = 0.2) -> DataFrame:
             "clickouted_pos_max_diff": F.col("co_pos_max") - pos,
             "is_last": (F.col("impression") == F.col("last_reference")).cast("int"),
             "is_last_last": (F.col("impression") == F.col("last_last_reference")).cast("int"),
-            "clickouted_price_diff": F.when(mean != 0, F.greatest(F.col("price") / mean, F.lit(0.0))),
+            "clickouted_price_diff": not_negative(F.when(mean != 0, F.col("price") / mean)),
         }
     )
     any_last = F.max("is_last").over(cand_ops.slate_window()) == 1

@@ -11,12 +11,12 @@ read back.
 
 from __future__ import annotations
 
-import os
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slaterank.functions.kernels import CLICKOUT
+from slaterank.functions.kernels import not_negative
 from slaterank.operators import affinity as aff
 from slaterank.operators import candidates as cand_ops
 from slaterank.operators import catalogue as cat_ops
@@ -27,41 +27,42 @@ from slaterank.operators import metrics as metric_ops
 from slaterank.operators import sessions as sess_ops
 from slaterank.plans.context import ClickLog
 from slaterank.session import shared_root
-from slaterank.sources.tables import write_csv, write_table
+from slaterank.sources.tables import read_csv, write_csv, write_table
 
 CAND_KEY = ["session_id", "step", "position"]
 TARGET_KEY = ["session_id", "step"]
 
 
-def output_root(spark: SparkSession) -> str:
-    """Shared folder for tables a job leaves behind: the checkpoint folder."""
-    return shared_root(spark)
-
-
-def output_path(spark: SparkSession, name: str) -> str:
-    return os.path.join(output_root(spark), "slaterank", name)
+def output_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Default place of a table that a job leaves behind: one per data folder, the same
+    in every session, under the shared folder."""
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_root(spark)}/slaterank/{name}-{source}"
 
 
 # Log preparation ----------------------------------------------------------
 
 
-def prepare_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicated, split-tagged, target-marked log, written partitioned by split."""
+def prepare_event_log(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Deduplicated, split-tagged, target-marked log, written partitioned by split.
+
+    A rerun replaces the table at ``path``.
+    """
     c = ClickLog(spark, data_dir)
     cols = [
         "user_id", "session_id", "step", "timestamp", "event_time", "action_type",
         "reference", "platform", "city", "device", "current_filters",
         "impression_list", "price_list", "is_train", "is_y", "valid_slate",
     ]
-    path = output_path(spark, "prepared_log")
+    path = path or output_path(spark, "prepared_log", data_dir)
     write_table(c.log.select(*cols), path, partition_by=["is_train"])
     return spark.read.parquet(path).select(*cols)
 
 
-def load_item_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalogue with parsed property lists, written as a table."""
+def load_item_catalogue(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Catalogue with parsed property lists, written as a table to ``path``."""
     c = ClickLog(spark, data_dir)
-    path = output_path(spark, "item_catalogue")
+    path = path or output_path(spark, "item_catalogue", data_dir)
     write_table(c.catalogue, path)
     return spark.read.parquet(path).select("item_id", "property_list", "n_props")
 
@@ -159,9 +160,8 @@ def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates per target, counted from the slate itself (no row order)."""
     c = ClickLog(spark, data_dir)
-    return c.targets.filter(F.col("impression_list").isNotNull()).select(
-        *TARGET_KEY, "split", F.size("impression_list").cast("bigint").alias("n_candidates")
-    )
+    size = F.when(F.col("impression_list").isNull(), 0).otherwise(F.size("impression_list"))
+    return c.targets.select(*TARGET_KEY, "split", size.cast("bigint").alias("n_candidates"))
 
 
 # Catalogue --------------------------------------------------------------
@@ -301,7 +301,7 @@ def clicked_in_session(spark: SparkSession, data_dir: str) -> DataFrame:
 def clicked_price_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     c = ClickLog(spark, data_dir)
     mean = F.col("couted_price_mean")
-    ratio = F.when(mean != 0, F.greatest(F.col("price") / mean, F.lit(0.0)))
+    ratio = not_negative(F.when(mean != 0, F.col("price") / mean))
     return c.candidates.select(
         *CAND_KEY, "couted_price_mean", ratio.cast("double").alias("clickouted_price_diff")
     )
@@ -480,15 +480,25 @@ def heuristic_scores(c: ClickLog) -> DataFrame:
     return df.withColumn("s", (2 * F.col("is_last") + F.col("clickouted")).cast("int"))
 
 
+def scored_targets(c: ClickLog, is_train: int) -> DataFrame:
+    """The scored candidates of one log, and one row without a position for each
+    target that has no slate, so that no target is lost."""
+    bare = c.targets.filter(F.col("impression_list").isNull())
+    every = heuristic_scores(c).unionByName(
+        bare.select(*TARGET_KEY, "user_id", "split", "is_train"), allowMissingColumns=True
+    )
+    return every.filter(F.col("is_train") == is_train)
+
+
 def mean_reciprocal_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     c = ClickLog(spark, data_dir)
-    scored = heuristic_scores(c).filter(F.col("is_train") == 1)
+    scored = scored_targets(c, 1)
     return metric_ops.mean_reciprocal_rank(scored, "s").select("split", "targets", "mrr")
 
 
 def ndcg_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
     c = ClickLog(spark, data_dir)
-    scored = heuristic_scores(c).filter(F.col("is_train") == 1)
+    scored = scored_targets(c, 1)
     return metric_ops.ndcg_at_k(scored, (1, 3, 5), "s").select("split", "k", "targets", "ndcg")
 
 
@@ -500,21 +510,24 @@ def global_score_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommendation_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     c = ClickLog(spark, data_dir)
-    scored = heuristic_scores(c).filter(F.col("is_train") == 0)
+    scored = scored_targets(c, 0)
     return export_ops.recommendation_lists(scored, "s").select(
         *TARGET_KEY, "user_id", "item_recommendations"
     )
 
 
-def fill_submission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the template with the heuristic lists; write it as CSV."""
+def fill_submission(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Answer the template with the heuristic lists; write it as CSV to ``path``.
+
+    Returns the written answer, read back.
+    """
     c = ClickLog(spark, data_dir)
     scored = heuristic_scores(c).filter(F.col("is_train") == 0)
     lists = export_ops.recommendation_lists(scored, "s")
     answer = export_ops.fill_submission(c.template, lists)
-    path = output_path(spark, "submission_heuristic")
+    path = path or output_path(spark, "submission_heuristic", data_dir)
     write_csv(answer, path)
-    return answer
+    return read_csv(spark, path, answer.schema)
 
 
 def popular_items_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -530,10 +543,6 @@ def popular_items_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_ops.fill_submission(c.template, lists)
 
 
-def clickouts(log: DataFrame) -> DataFrame:
-    return log.filter(F.col("action_type") == CLICKOUT)
-
-
 def session_city_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     """City changes before each target and whether it is in the first city."""
     c = ClickLog(spark, data_dir)

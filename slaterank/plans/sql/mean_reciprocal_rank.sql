@@ -24,7 +24,7 @@ rr AS (
         CASE WHEN h.cpos IS NULL THEN 1.0 ELSE 1.0 / (1
             + (SELECT count(*) FROM scored o WHERE o.session_id = t.session_id AND o.step = t.step
                  AND (o.s > x.s OR (o.s = x.s AND o.position < x.position)))) END AS rr
-    FROM (SELECT DISTINCT session_id, step, split FROM scored WHERE is_train = 1) t
+    FROM (SELECT session_id, step, CASE WHEN is_train = 0 THEN 'test' WHEN "timestamp" < 1541408400 THEN 'fit' ELSE 'validation' END AS split FROM targets WHERE is_train = 1) t
     LEFT JOIN hit h USING (session_id, step)
     LEFT JOIN scored x ON x.session_id = t.session_id AND x.step = t.step AND x.position = h.cpos
 )

@@ -140,6 +140,12 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """What ``write_csv`` wrote."""
+    reader = spark.read.schema(schema).option("header", True)
+    return reader.option("quote", '"').option("escape", '"').csv(path)
+
+
 def data_path(data_dir: str, table: str) -> str:
     """Location of ``table`` under ``data_dir``: parquet if present, else CSV."""
     parquet = os.path.join(data_dir, f"{table}.parquet")

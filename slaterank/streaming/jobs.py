@@ -36,7 +36,7 @@ SECONDS_PER_DAY = 86_400
 
 def _stream_dirs(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
     """(checkpoint, output) folders of one stream over one source path."""
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
     root = os.path.join(shared_root(spark), "slaterank", "streams", f"{name}-{tag}")
     return os.path.join(root, "checkpoint"), os.path.join(root, "table")
 
