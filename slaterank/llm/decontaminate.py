@@ -91,13 +91,12 @@ class TestItems:
             }
             for k in sorted(chosen):
                 self.places.setdefault(int(runs[k]), []).append((i, k))
-        self.seeds = np.array(sorted(self.places), "u8")
 
     def find(self, text: str | None) -> list[dict]:
         """The items that ``text`` holds a copy of."""
         numbers = self.numbers(words_of(text))
         runs = self.runs(numbers)
-        at = np.flatnonzero(np.isin(runs, self.seeds)) if runs.any() else []
+        at = [p for p in np.flatnonzero(runs).tolist() if int(runs[p]) in self.places]
         windows: dict[int, list[list[int]]] = {}
         for p in at:
             for i, k in self.places[int(runs[p])]:
@@ -177,7 +176,8 @@ def _search(items):
     def search(texts: pa.Array) -> pa.Array:
         return pa.array([items.value.find(t.as_py()) for t in texts], kind)
 
-    return search
+    # Else the planner may search each text once more to filter by the result.
+    return search.asNondeterministic()
 
 
 def find_leaks(
