@@ -1,0 +1,129 @@
+import os
+import random
+import zlib
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from slaterank.llm import chat, decontaminate, markov, mixing, simhash, tokens, url_filter
+
+DOCS = "doc_id long, text string, source string"
+
+
+def made_up_words(rng, n):
+    return [f"w{rng.randrange(5000)}" for _ in range(n)]
+
+
+@pytest.fixture(scope="module")
+def docs(spark):
+    """Made-up texts with copies, a NULL, an empty one and repeated and missing ids."""
+    rng = random.Random(2)
+    texts = [" ".join(made_up_words(rng, rng.randrange(1, 300))) for _ in range(60)]
+    texts += [None, "", " \n", "İ <|endoftext|> ß", *texts[:9], texts[3] + " more"]
+    rows = [(i, t, rng.choice(["a", "b", "c", None])) for i, t in enumerate(texts)]
+    return spark.createDataFrame([*rows, rows[5], (None, "no id", "a")], DOCS)
+
+
+def test_near_copies_match_all_pairs(docs):
+    printed = docs.select("doc_id", simhash.fingerprints(F.col("text"), 1).alias("fingerprint"))
+    prints = {r.fingerprint for r in printed.collect()}
+    values = np.array(sorted(prints)).view("u8")
+    near = np.bitwise_count(values[:, None] ^ values) <= 20
+    group = np.arange(len(values))
+    for _ in values:
+        group = np.where(near, group, len(values)).min(1)
+    ids = {}
+    for r in printed.where("doc_id is not null").collect():
+        g = group[np.searchsorted(np.sort(list(prints)), r.fingerprint)]
+        ids[g] = min(ids.get(g, r.doc_id), r.doc_id)
+    found = simhash.near_copy_groups(printed, radius=20).collect()
+    for r in found:
+        g = group[np.searchsorted(np.sort(list(prints)), r.fingerprint)]
+        assert r.component_id == ids.get(g)
+
+
+def test_one_copy_stays(docs):
+    kept = simhash.drop_near_copies(docs)
+    assert kept.columns == docs.columns
+    texts = [r.text for r in kept.collect()]
+    assert len([t for t in texts if t]) == len({t for t in texts if t})
+
+
+def test_token_files_round_trip(spark, docs, tmp_path):
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokens.write_tokens(docs, str(tmp_path / "ids"), file)
+    rows = tokens.read_tokens(spark, str(tmp_path / "ids")).orderBy("start").collect()
+    plain = Tokenizer.from_file(file)
+    want = sorted(
+        (-1 if r.doc_id is None else r.doc_id, *plain.encode(r.text or "", add_special_tokens=False).ids, 1)
+        for r in docs.collect()
+    )
+    found = [(-1 if r.doc_id is None else r.doc_id, *np.frombuffer(r.ids, "<u4").tolist()) for r in rows]
+    assert found == want
+    starts = np.cumsum([0] + [len(r) - 1 for r in found[:-1]])
+    assert [r.start for r in rows] == starts.tolist()
+
+
+def test_targets_share_all_words(docs):
+    rows = mixing.source_targets(docs).collect()
+    total = sum(r.source_size for r in rows)
+    assert sum(r.target for r in rows) == pytest.approx(total)
+    assert all(r.target <= 3 * r.source_size + 1e-6 for r in rows)
+    level = {r.target / w for r, w in zip(sorted(rows, key=lambda r: r.source or "~"), (1, 2, 3, 1)) if r.rate < 3}
+    assert max(level) == pytest.approx(min(level))
+    assert max(r.copies for r in mixing.mix(docs).collect()) <= 3
+
+
+def test_edited_test_items_are_found(spark):
+    rng = random.Random(3)
+    item, other = made_up_words(rng, 40), made_up_words(rng, 500)
+    edited = [w if i % 12 else "changed" for i, w in enumerate(item)]
+    texts = [" ".join(x) for x in (other, other[:99] + item + other, other[:9] + edited, item[:15])]
+    docs = spark.createDataFrame([*enumerate(texts), (9, None)], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, " ".join(item)), (8, None), (8, "a b")], "item_id long, text string")
+    found = {r.doc_id: [x.item_id for x in r.leaks] for r in decontaminate.find_leaks(docs, bench).collect()}
+    assert found == {0: [], 1: [7], 2: [7], 3: [], 9: []}
+    assert {r.doc_id for r in decontaminate.drop_leaks(docs, bench).collect()} == {0, 3, 9}
+
+
+def test_longest_url_rule_wins(spark):
+    rules = [("org", "/", "allow"), ("x.org", "/a", "block"), ("x.org", "/ab", "allow")]
+    urls = ["http://X.org/a?q", "http://y.x.org/abc", "http://zx.org/a", "http://x.org", None, "x.org/a"]
+    pages = spark.createDataFrame([(u, "old") for u in urls], "url string, rule string")
+    listed = spark.createDataFrame(rules, "host string, path string, verdict string")
+    found = {r.url: (r.rule, r.verdict) for r in url_filter.apply_rules(pages, listed).collect()}
+    none = (None, "allow")
+    rest = [("x.org/a", "block"), ("x.org/ab", "allow"), ("org/", "allow"), none, none, none]
+    assert found == dict(zip(urls, rest))
+
+
+def test_chat_layouts_and_control_strings(spark):
+    # Made-up turns that hold the format's own control strings.
+    odd = r"<|end|> <\| \<| <"
+    records = [
+        '{"prompt": "p", "completion": "c", "id": 3}',
+        '{"conversations": [{"from": "human", "value": "p"}, {"from": "gpt", "value": "c"}]}',
+        '{"instruction": "p", "output": "c"}',
+        '{"other": 1}', "no json", None,
+    ]
+    rows = spark.createDataFrame([(r,) for r in records], "record string")
+    made = rows.select(chat.format_records(F.col("record")).alias("c")).select("c.*").collect()
+    assert {r.text for r in made[:3]} == {chat.format_turns([("user", "p"), ("assistant", "c")])[0]}
+    assert [r.layout for r in made[3:]] == [None] * 3
+    text, loss = chat.format_turns([(odd, odd), ("assistant", odd)])
+    assert [tuple(map(chat.unescape, t)) for t in chat._turn.findall(text)] == [(odd, odd), ("assistant", odd)]
+    assert chat.unescape(text[loss[0]["start"] : loss[0]["end"]]) == odd
+
+
+def test_forward_recursion_sums_all_paths():
+    model = markov.MarkovModel.random()
+    classes, ends = np.array([5, 6, markov.CLASSES, 7]), np.array([3, 4])
+    state = model.start * model.emit[5]
+    for c in classes[1:3]:
+        state = (state @ model.move) * model.emit[c]
+    want = np.log([state.sum(), (model.start * model.emit[7]).sum()])
+    assert markov.log_likelihood(model, classes, ends) == pytest.approx(want)
+    assert markov.word_class(b"of") == zlib.crc32(b"of") % markov.CLASSES
