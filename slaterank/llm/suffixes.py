@@ -1,6 +1,7 @@
 """Removing long passages that repeat anywhere in the corpus, to the byte.
 
 A byte goes if a string of ``LENGTH`` bytes covers it that also starts elsewhere. The
+text that no other text can share is set aside first (``_runs``), without loss. The other
 strings are put in order by a difference cover of period three: of every three places in
 a text two are sampled, so any two places, moved on by at most two bytes, are both
 sampled. The steps are
@@ -14,7 +15,12 @@ sampled. The steps are
 
 Equal texts are ordered once and counted. Ranks are given to distinct triples only, each
 range of them in its own task, so a string that is everywhere is no large group. The rows
-that are sorted are as many as the corpus has bytes; this is the price of the method.
+that are sorted are as many as the bytes around the edges of shared passages.
+
+What is set aside: each string is marked by the least hash of the ``GRAM``-byte strings
+in it, so equal strings have equal marks. Neighbouring starts with one mark form a run. A
+mark found once has no repeats. Runs that are equal to the last byte repeat as a whole,
+and one of them stands for all where a mark also has other runs.
 
 Defined cases: a NULL text is empty; texts shorter than ``LENGTH`` lose nothing; equal
 rows remove each other's long strings; overlapping copies within one text count; an empty
@@ -24,12 +30,14 @@ table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from slaterank.session import stored
 
@@ -38,9 +46,71 @@ REACH = LENGTH - 4
 # Steps between the three names of a triple: 6 bytes reach 18, then 54, 162 and 396.
 STEPS = ((6, 12), (18, 36), (54, 108), (162, 234))
 PIECE = 200_000
+GRAM = 240
+FACTOR = 0x9E3779B97F4A7C15
 CUT = "struct<n_bytes: long, n_removed: long, n_spans: long, kept: binary>"
 
 
+@cache
+def _powers() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Powers of ``FACTOR``, those of its inverse modulo 2**64, and a number per byte."""
+    power = lambda x: np.multiply.accumulate(np.r_[np.uint64(1), np.full(PIECE + LENGTH, x, "u8")])
+    numbers = np.random.default_rng(5).integers(1, 1 << 63, 256, "u8")
+    return power(FACTOR), power(pow(FACTOR, -1, 1 << 64)), numbers
+
+
+def marks(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The least hash of the ``GRAM``-byte strings in each string of ``LENGTH`` bytes,
+    and the hashes."""
+    powers, inverse, numbers = _powers()
+    sums = np.r_[np.uint64(0), np.cumsum(numbers[data] * powers[: len(data)])]
+    hashes = (sums[GRAM:] - sums[:-GRAM]) * inverse[: len(data) - GRAM + 1]
+    hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(FACTOR)
+    width, n = LENGTH - GRAM + 1, len(hashes)
+    # A window is the end of one block and the start of the next.
+    blocks = np.r_[hashes, np.full(-n % width, ~np.uint64(0))].reshape(-1, width)
+    to_here = np.minimum.accumulate(blocks, 1).ravel()
+    from_here = np.minimum.accumulate(blocks[:, ::-1], 1)[:, ::-1].ravel()
+    return np.minimum(from_here[: n - width + 1], to_here[width - 1 : n]), hashes
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs of each text: first start, number of starts, mark, hash of their bytes,
+    and whether the marked string is in them twice, so that they may repeat themselves."""
+    names = ["text_id", "copies", "at", "n", "mark", "span", "loops"]
+    for batch in batches:
+        for text_id, copies, raw in zip(*(c.to_pylist() for c in batch.columns)):
+            for start in range(0, len(raw) - LENGTH + 1, PIECE):
+                piece = raw[start : start + PIECE + LENGTH - 1]
+                mark, hashes = marks(np.frombuffer(piece, "u1"))
+                edges = np.r_[0, np.flatnonzero(np.diff(mark)) + 1, len(mark)]
+                at, n = edges[:-1], np.diff(edges)
+                ends = list(zip(at.tolist(), edges[1:].tolist()))
+                spans = [xxh3_64_intdigest(piece[a : b + LENGTH - 1]) for a, b in ends]
+                loops = [
+                    np.count_nonzero(hashes[a : b + LENGTH - GRAM] == mark[a]) > 1 for a, b in ends
+                ]
+                same = [np.full(len(at), text_id), np.full(len(at), copies)]
+                keys = [mark[at].view("i8"), np.array(spans, "u8").view("i8")]
+                columns = [pa.array(c) for c in (*same, at + start, n, *keys, loops)]
+                yield pa.RecordBatch.from_arrays(columns, names)
+
+
+def _regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of the given runs of each text; runs that touch are one region."""
+    for batch in batches:
+        for text_id, raw, runs in zip(*(c.to_pylist() for c in batch.columns)):
+            joined: list[list[int]] = []
+            for at, n in sorted((r["at"], r["n"]) for r in runs):
+                if joined and joined[-1][1] == at:
+                    joined[-1][1] += n
+                else:
+                    joined.append([at, at + n])
+            for at, end in joined:
+                row = {"in_text": text_id, "from": at, "text": raw[at : end + LENGTH - 1]}
+                yield pa.RecordBatch.from_pylist([row])
+
+
 def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The sampled places of each text: their first six bytes, the two bytes before
     them, the four after their reach, and the bytes left in the text."""
@@ -138,6 +208,52 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
     return merged.join(often, key, "left_semi").select("text_id", "start").distinct()
 
 
+def repeated_runs(texts: DataFrame) -> DataFrame:
+    """(text_id, at, n): from ``at`` on, ``n`` strings in a row that start elsewhere too.
+
+    ``texts`` has distinct texts: text_id, text (binary) and copies.
+    """
+    schema = "text_id long, copies long, at long, n long, mark long, span long, loops boolean"
+    runs = stored(texts.select("text_id", "copies", "text").mapInArrow(_runs, schema), "runs")
+    often = (
+        runs.groupBy("mark")
+        .agg(
+            F.sum("copies").alias("seen"),
+            ((F.min("span") < F.max("span")) | F.max("loops")).alias("mixed"),
+        )
+        .where("seen > 1 or mixed")
+        .drop("seen")
+    )
+    shared = stored(runs.join(often, "mark"), "shared-runs")
+    spans = stored(
+        shared.groupBy("mark", "span", "mixed").agg(
+            F.sum("copies").alias("seen"), F.min(F.struct("text_id", "at", "n")).alias("run")
+        ),
+        "spans",
+    )
+    whole = shared.join(spans.where("seen > 1"), ["mark", "span"], "left_semi")
+    unsure = (
+        spans.where("mixed")
+        .groupBy("run.text_id")
+        .agg(F.collect_list(F.struct("run.at", "run.n")).alias("runs"))
+    )
+    regions = stored(
+        texts.join(unsure, "text_id")
+        .select("text_id", "text", "runs")
+        .mapInArrow(_regions, "in_text long, from long, text binary")
+        .select("*", F.monotonically_increasing_id().alias("text_id"), F.lit(1).alias("copies")),
+        "regions",
+    )
+    single = repeated_starts(regions).join(regions.drop("text"), "text_id")
+    return whole.select("text_id", "at", "n").unionByName(
+        single.select(
+            F.col("in_text").alias("text_id"),
+            (F.col("from") + F.col("start")).alias("at"),
+            F.lit(1).cast("long").alias("n"),
+        )
+    )
+
+
 def cut_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``cut``: what is left of each text, as bytes, and what went."""
     digest = F.sha2(F.coalesce(F.col(f"doc.`{text}`"), F.lit("")).cast("binary"), 256)
@@ -149,19 +265,20 @@ def cut_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
         .withColumn("text_id", F.monotonically_increasing_id()),
         "texts",
     )
-    starts = repeated_starts(texts).groupBy("text_id").agg(F.collect_list("start").alias("starts"))
-    found = starts.join(texts.select("text_id", "digest"), "text_id").drop("text_id")
+    runs = repeated_runs(texts).groupBy("text_id")
+    found = runs.agg(F.collect_list(F.struct("at", "n")).alias("runs"))
+    found = found.join(texts.select("text_id", "digest"), "text_id").drop("text_id")
 
     @F.arrow_udf(CUT)
-    def cut(raw: pa.Array, starts: pa.Array) -> pa.Array:
+    def cut(raw: pa.Array, runs: pa.Array) -> pa.Array:
         out = []
-        for text, at in zip(raw, starts):
+        for text, at in zip(raw, runs):
             data = np.frombuffer(text.as_py() or b"", "u1")
             edges = np.zeros(len(data) + 1, "i8")
             if at.is_valid:
-                at = at.values.to_numpy()
-                np.add.at(edges, at, 1)
-                np.add.at(edges, at + LENGTH, -1)
+                start, n = (c.to_numpy() for c in at.values.flatten())
+                np.add.at(edges, start, 1)
+                np.add.at(edges, start + n + LENGTH - 1, -1)
             gone = np.cumsum(edges)[:-1] > 0
             spans = int(np.count_nonzero(np.diff(gone.astype("i1"), prepend=0) == 1))
             out.append((len(data), int(gone.sum()), spans, data[~gone].tobytes()))
@@ -171,7 +288,7 @@ def cut_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
 
     columns = [F.col(f"doc.`{c}`").alias(c) for c in docs.columns if c != "cut"]
     return rows.join(found, "digest", "left").select(
-        *columns, cut(F.col(f"doc.`{text}`").cast("binary"), F.col("starts")).alias("cut")
+        *columns, cut(F.col(f"doc.`{text}`").cast("binary"), F.col("runs")).alias("cut")
     )
 
 

@@ -36,3 +36,12 @@ def test_cuts_match_a_dictionary_of_all_strings(spark, tmp_path):
     found = suffixes.without_repeats(spark, str(tmp_path)).collect()
     want = [(i // 2, *row) for i, row in enumerate(expected(texts))]
     assert sorted(map(tuple, found)) == sorted(want)
+
+
+def test_passages_across_pieces_of_a_long_text_are_found(spark):
+    rng = random.Random(8)
+    long = "".join(rng.choices("abcdefgh ", k=suffixes.PIECE + 20_000))
+    passage = long[suffixes.PIECE - 300 : suffixes.PIECE + 300]
+    docs = spark.createDataFrame([(1, long), (2, f"[{passage}]")], "doc_id long, text string")
+    rows = suffixes.cut_repeats(docs).select("doc_id", "cut.n_removed", "cut.n_spans").collect()
+    assert sorted(map(tuple, rows)) == [(1, 600, 1), (2, 600, 1)]
