@@ -6,9 +6,9 @@ strings are put in order by a difference cover of period three: of every three p
 a text two are sampled, so any two places, moved on by at most two bytes, are both
 sampled. The steps are
 
-1. name each sampled place by its first six bytes;
-2. sort the triples of names that follow each other, and let their ranks be new names of
-   three times the reach, until names reach ``REACH`` bytes;
+1. name each sampled place by a 64-bit hash of its first ``NAMED`` bytes;
+2. sort the triples of names that follow each other, and let their ranks be new names,
+   which reach ``REACH`` bytes; as a triple has 192 bits, unequal strings stay apart;
 3. merge in the places that are not sampled: a place is known by the name of a sampled
    one up to two bytes on, and by the bytes left over before and after it;
 4. bring equal strings next to each other; those with a neighbour repeat.
@@ -43,8 +43,8 @@ from slaterank.session import stored
 
 LENGTH = 400
 REACH = LENGTH - 4
-# Steps between the three names of a triple: 6 bytes reach 18, then 54, 162 and 396.
-STEPS = ((6, 12), (18, 36), (54, 108), (162, 234))
+# A triple of names reaches REACH bytes.
+NAMED = REACH // 3
 PIECE = 200_000
 GRAM = 240
 FACTOR = 0x9E3779B97F4A7C15
@@ -59,13 +59,18 @@ def _powers() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return power(FACTOR), power(pow(FACTOR, -1, 1 << 64)), numbers
 
 
+def hashes_of(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each string of ``length`` bytes in ``data``."""
+    powers, inverse, numbers = _powers()
+    sums = np.r_[np.uint64(0), np.cumsum(numbers[data] * powers[: len(data)])]
+    hashes = (sums[length:] - sums[:-length]) * inverse[: len(data) - length + 1]
+    return (hashes ^ hashes >> np.uint64(32)) * np.uint64(FACTOR)
+
+
 def marks(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The least hash of the ``GRAM``-byte strings in each string of ``LENGTH`` bytes,
     and the hashes."""
-    powers, inverse, numbers = _powers()
-    sums = np.r_[np.uint64(0), np.cumsum(numbers[data] * powers[: len(data)])]
-    hashes = (sums[GRAM:] - sums[:-GRAM]) * inverse[: len(data) - GRAM + 1]
-    hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(FACTOR)
+    hashes = hashes_of(data, GRAM)
     width, n = LENGTH - GRAM + 1, len(hashes)
     # A window is the end of one block and the start of the next.
     blocks = np.r_[hashes, np.full(-n % width, ~np.uint64(0))].reshape(-1, width)
@@ -112,24 +117,25 @@ def _regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sampled places of each text: their first six bytes, the two bytes before
+    """The sampled places of each text: their names, the two bytes before
     them, the four after their reach, and the bytes left in the text."""
     names = ["text_id", "at", "left", "name", "before", "after"]
     for batch in batches:
         for text_id, raw in zip(batch["text_id"].to_pylist(), batch["text"].to_pylist()):
             size = len(raw)
-            data = np.frombuffer(b"\0\0" + raw + bytes(LENGTH), "u1").astype("i8")
+            data = np.frombuffer(b"\0\0" + raw + bytes(LENGTH), "u1")
             for start in range(0, size, PIECE):
+                names_here = hashes_of(data[start + 2 : start + PIECE + NAMED + 1], NAMED)
                 at = np.arange(start, min(start + PIECE, size))
                 at = at[at % 3 > 0]
                 word = lambda first, n, at=at: sum(
-                    data[at + 2 + first + k] << 8 * (n - 1 - k) for k in range(n)
+                    data[at + 2 + first + k].astype("i8") << 8 * (n - 1 - k) for k in range(n)
                 )
                 columns = [
                     pa.array(np.full(len(at), text_id)),
                     pa.array(at),
                     pa.array(size - at),
-                    pa.array(word(0, 6), mask=size - at < 6),
+                    pa.array(names_here[at - start].view("i8"), mask=size - at < NAMED),
                     pa.array(word(-2, 2)),
                     pa.array(word(REACH, 4)),
                 ]
@@ -147,14 +153,14 @@ def _rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns, ranks], ["a", "b", "c", "rank"])
 
 
-def _longer_names(places: DataFrame, second: int, third: int) -> DataFrame:
+def _longer_names(places: DataFrame) -> DataFrame:
     """Names of the triples that start at each place. Three bytes hold two samples."""
     along = W.partitionBy("text_id").orderBy("at")
     triples = places.select(
         "*",
         F.col("name").alias("a"),
-        F.lead("name", second // 3 * 2).over(along).alias("b"),
-        F.lead("name", third // 3 * 2).over(along).alias("c"),
+        F.lead("name", NAMED // 3 * 2).over(along).alias("b"),
+        F.lead("name", 2 * NAMED // 3 * 2).over(along).alias("c"),
     ).drop("name")
     triples = stored(triples, "triples")
     key = ["a", "b", "c"]
@@ -176,9 +182,7 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
     ``texts`` has distinct texts: text_id, text (binary) and copies.
     """
     schema = "text_id long, at long, left long, name long, before long, after long"
-    places = texts.select("text_id", "text").mapInArrow(_sampled, schema)
-    for second, third in STEPS:
-        places = _longer_names(places, second, third)
+    places = _longer_names(texts.select("text_id", "text").mapInArrow(_sampled, schema))
     # A string that starts k bytes before a sampled place is known by that place's name,
     # the k bytes before it and the 4 - k bytes after its reach.
     strings = [
