@@ -35,7 +35,6 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -117,29 +116,25 @@ def _regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sampled places of each text: their names, the two bytes before
-    them, the four after their reach, and the bytes left in the text."""
-    names = ["text_id", "at", "left", "name", "before", "after"]
+    """The sampled places of each text that can tell a string: their triple of names, the
+    two bytes before them, the four after their reach, and the bytes left in the text."""
+    columns = ["text_id", "at", "left", "a", "b", "c", "before", "after"]
     for batch in batches:
         for text_id, raw in zip(batch["text_id"].to_pylist(), batch["text"].to_pylist()):
             size = len(raw)
             data = np.frombuffer(b"\0\0" + raw + bytes(LENGTH), "u1")
-            for start in range(0, size, PIECE):
-                names_here = hashes_of(data[start + 2 : start + PIECE + NAMED + 1], NAMED)
-                at = np.arange(start, min(start + PIECE, size))
+            last = size - LENGTH + 2
+            for start in range(0, last + 1, PIECE):
+                at = np.arange(start, min(start + PIECE, last + 1))
                 at = at[at % 3 > 0]
+                names = hashes_of(data[start + 2 : start + PIECE + REACH + 1], NAMED).view("i8")
                 word = lambda first, n, at=at: sum(
                     data[at + 2 + first + k].astype("i8") << 8 * (n - 1 - k) for k in range(n)
                 )
-                columns = [
-                    pa.array(np.full(len(at), text_id)),
-                    pa.array(at),
-                    pa.array(size - at),
-                    pa.array(names_here[at - start].view("i8"), mask=size - at < NAMED),
-                    pa.array(word(-2, 2)),
-                    pa.array(word(REACH, 4)),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, names)
+                triple = [names[at - start + k * NAMED] for k in range(3)]
+                around = [word(-2, 2), word(REACH, 4)]
+                found = [np.full(len(at), text_id), at, size - at, *triple, *around]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], columns)
 
 
 def _rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,36 +148,28 @@ def _rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns, ranks], ["a", "b", "c", "rank"])
 
 
-def _longer_names(places: DataFrame) -> DataFrame:
-    """Names of the triples that start at each place. Three bytes hold two samples."""
-    along = W.partitionBy("text_id").orderBy("at")
-    triples = places.select(
-        "*",
-        F.col("name").alias("a"),
-        F.lead("name", NAMED // 3 * 2).over(along).alias("b"),
-        F.lead("name", 2 * NAMED // 3 * 2).over(along).alias("c"),
-    ).drop("name")
+def _ranked(triples: DataFrame) -> DataFrame:
+    """``triples`` with the rank of each as its ``name``."""
     triples = stored(triples, "triples")
     key = ["a", "b", "c"]
     ranks = (
         triples.select(*key)
-        .na.drop()
         .distinct()
         .repartitionByRange(*key)
         .sortWithinPartitions(*key)
         .mapInArrow(_rank, "a long, b long, c long, rank long")
     )
-    named = triples.join(stored(ranks, "ranks"), key, "left").drop(*key)
+    named = triples.join(stored(ranks, "ranks"), key).drop(*key)
     return named.withColumnRenamed("rank", "name")
 
 
 def repeated_starts(texts: DataFrame) -> DataFrame:
     """(text_id, start) of every string of ``LENGTH`` bytes that starts elsewhere too.
 
-    ``texts`` has distinct texts: text_id, text (binary) and copies.
+    ``texts`` has text_id and text (binary).
     """
-    schema = "text_id long, at long, left long, name long, before long, after long"
-    places = _longer_names(texts.select("text_id", "text").mapInArrow(_sampled, schema))
+    schema = "text_id long, at long, left long, a long, b long, c long, before long, after long"
+    places = _ranked(texts.select("text_id", "text").mapInArrow(_sampled, schema))
     # A string that starts k bytes before a sampled place is known by that place's name,
     # the k bytes before it and the 4 - k bytes after its reach.
     strings = [
@@ -198,17 +185,13 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
         for k in range(3)
     ]
     merged = stored(
-        places.where("name is not null")
-        .select("text_id", "name", F.explode(F.array(*strings)).alias("string"))
+        places.select("text_id", "name", F.explode(F.array(*strings)).alias("string"))
         .where("string.rest is not null")
         .select("text_id", "name", "string.*"),
         "strings",
     )
     key = ["name", "moved", "rest"]
-    copies = texts.select("text_id", "copies")
-    often = (
-        merged.join(copies, "text_id").groupBy(*key).agg(F.sum("copies").alias("n")).where("n > 1")
-    )
+    often = merged.groupBy(*key).count().where("count > 1")
     return merged.join(often, key, "left_semi").select("text_id", "start").distinct()
 
 
@@ -245,7 +228,7 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
         texts.join(unsure, "text_id")
         .select("text_id", "text", "runs")
         .mapInArrow(_regions, "in_text long, from long, text binary")
-        .select("*", F.monotonically_increasing_id().alias("text_id"), F.lit(1).alias("copies")),
+        .select("*", F.monotonically_increasing_id().alias("text_id")),
         "regions",
     )
     single = repeated_starts(regions).join(regions.drop("text"), "text_id")
@@ -265,7 +248,10 @@ def cut_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     texts = stored(
         rows.where(F.octet_length(f"doc.`{text}`") >= LENGTH)
         .groupBy("digest")
-        .agg(F.first(F.col(f"doc.`{text}`").cast("binary")).alias("text"), F.count("*").alias("copies"))
+        .agg(
+            F.first(F.col(f"doc.`{text}`").cast("binary")).alias("text"),
+            F.count("*").alias("copies"),
+        )
         .withColumn("text_id", F.monotonically_increasing_id()),
         "texts",
     )
