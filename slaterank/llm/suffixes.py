@@ -7,8 +7,9 @@ a text two are sampled, so any two places, moved on by at most two bytes, are bo
 sampled. The steps are
 
 1. name each sampled place by a 64-bit hash of its first ``NAMED`` bytes;
-2. sort the triples of names that follow each other, and let their ranks be new names,
-   which reach ``REACH`` bytes; as a triple has 192 bits, unequal strings stay apart;
+2. sort the triples of names that follow each other and occur twice or more, and let
+   their ranks be new names, which reach ``REACH`` bytes; as a triple has 192 bits,
+   unequal strings stay apart;
 3. merge in the places that are not sampled: a place is known by the name of a sampled
    one up to two bytes on, and by the bytes left over before and after it;
 4. bring equal strings next to each other; those with a neighbour repeat.
@@ -149,12 +150,15 @@ def _rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _ranked(triples: DataFrame) -> DataFrame:
-    """``triples`` with the rank of each as its ``name``."""
+    """``triples`` with the rank of each as its ``name``; those found once are left out,
+    as no string that starts with them repeats."""
     triples = stored(triples, "triples")
     key = ["a", "b", "c"]
     ranks = (
-        triples.select(*key)
-        .distinct()
+        triples.groupBy(*key)
+        .count()
+        .where("count > 1")
+        .select(*key)
         .repartitionByRange(*key)
         .sortWithinPartitions(*key)
         .mapInArrow(_rank, "a long, b long, c long, rank long")
