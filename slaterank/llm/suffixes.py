@@ -46,7 +46,7 @@ REACH = LENGTH - 4
 # A triple of names reaches REACH bytes.
 NAMED = REACH // 3
 PIECE = 200_000
-GRAM = 240
+GRAM = 300
 FACTOR = 0x9E3779B97F4A7C15
 CUT = "struct<n_bytes: long, n_removed: long, n_spans: long, kept: binary>"
 
