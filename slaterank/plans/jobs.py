@@ -25,6 +25,7 @@ from slaterank.operators import items as item_ops
 from slaterank.operators import log as log_ops
 from slaterank.operators import metrics as metric_ops
 from slaterank.operators import sessions as sess_ops
+from slaterank.operators import trends
 from slaterank.plans.context import ClickLog
 from slaterank.session import shared_root
 from slaterank.sources.tables import read_csv, write_csv, write_table
@@ -547,3 +548,17 @@ def session_city_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     """City changes before each target and whether it is in the first city."""
     c = ClickLog(spark, data_dir)
     return sess_ops.city_switches(c.log)
+
+
+# Trends ---------------------------------------------------------------------
+
+
+def slate_price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How dear each displayed item is within its slate, and in its city that day."""
+    c = ClickLog(spark, data_dir)
+    return trends.price_percentiles(c.log, c.candidates)
+
+
+def item_popularity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks and impressions of each item per day, with three-day means."""
+    return trends.popularity_trend(ClickLog(spark, data_dir).log)

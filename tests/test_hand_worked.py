@@ -125,3 +125,20 @@ def test_submission_keeps_template_rows(spark, data):
     assert set(out) == {("C", 1), ("Z", 1)}
     assert out[("Z", 1)] is None
     assert sorted(out[("C", 1)].split(" ")) == ["2", "3"]
+
+
+def test_price_percentiles(spark, data):
+    p = jobs.slate_price_percentiles(spark, data)
+    assert col(p, "slate_percentile") == approx([1 / 6, 3 / 6, 5 / 6])
+    assert col(p, "slate_percentile", "tB", 4) == approx([5 / 6, 1 / 3, 1 / 3])
+    # All 17 prices of the day: 4 of 100, 8 of 200, 5 of 300.
+    assert col(p, "city_day_percentile") == approx([2 / 17, 8 / 17, 14.5 / 17])
+
+
+def test_popularity_trend(spark, data):
+    rows = {r["item"]: r[2:] for r in jobs.item_popularity_trend(spark, data).collect()}
+    assert rows == {
+        "1": approx((1, 5, 1 / 3, 5 / 3)),
+        "2": approx((2, 6, 2 / 3, 2)),
+        "3": approx((0, 6, 0, 2)),
+    }
