@@ -1,0 +1,41 @@
+"""Tables that a job needs only for a while.
+
+Large jobs here write several tables on the way to a small result. Those tables, and the
+shuffle files of the queries that wrote them, go as soon as nothing reads them any more.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from slaterank.session import shared_root
+
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Yields ``keep(df, label)``, which writes ``df`` to the shared folder and reads it back.
+
+    These tables are deleted at the end of the block, so a result that outlives it must be
+    stored before. In the block Spark drops a query's shuffle files when the query is
+    done; no later query reads them, as each reads stored tables.
+    """
+    folder = f"{shared_root(spark)}/tables/scratch-{uuid.uuid4().hex}"
+    before = spark.conf.get(CLEAN_UP, "false")
+
+    def keep(df: DataFrame, label: str) -> DataFrame:
+        df.write.option("compression", "zstd").parquet(f"{folder}/{label}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{label}")
+
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        yield keep
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

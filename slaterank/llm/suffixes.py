@@ -30,7 +30,7 @@ table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -39,6 +39,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from slaterank.llm.scratch import scratch
 from slaterank.session import stored
 
 LENGTH = 400
@@ -149,10 +150,10 @@ def _rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns, ranks], ["a", "b", "c", "rank"])
 
 
-def _ranked(triples: DataFrame) -> DataFrame:
+def _ranked(triples: DataFrame, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """``triples`` with the rank of each as its ``name``; those found once are left out,
     as no string that starts with them repeats."""
-    triples = stored(triples, "triples")
+    triples = keep(triples, "triples")
     key = ["a", "b", "c"]
     ranks = (
         triples.groupBy(*key)
@@ -163,7 +164,7 @@ def _ranked(triples: DataFrame) -> DataFrame:
         .sortWithinPartitions(*key)
         .mapInArrow(_rank, "a long, b long, c long, rank long")
     )
-    named = triples.join(stored(ranks, "ranks"), key).drop(*key)
+    named = triples.join(keep(ranks, "ranks"), key).drop(*key)
     return named.withColumnRenamed("rank", "name")
 
 
@@ -173,7 +174,7 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
     ``texts`` has text_id and text (binary).
     """
     schema = "text_id long, at long, left long, a long, b long, c long, before long, after long"
-    places = _ranked(texts.select("text_id", "text").mapInArrow(_sampled, schema))
+    sampled = texts.select("text_id", "text").mapInArrow(_sampled, schema)
     # A string that starts k bytes before a sampled place is known by that place's name,
     # the k bytes before it and the 4 - k bytes after its reach.
     strings = [
@@ -188,15 +189,20 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
         )
         for k in range(3)
     ]
-    merged = stored(
-        places.select("text_id", "name", F.explode(F.array(*strings)).alias("string"))
-        .where("string.rest is not null")
-        .select("text_id", "name", "string.*"),
-        "strings",
-    )
     key = ["name", "moved", "rest"]
-    often = merged.groupBy(*key).count().where("count > 1")
-    return merged.join(often, key, "left_semi").select("text_id", "start").distinct()
+    with scratch(texts.sparkSession) as keep:
+        with scratch(texts.sparkSession) as keep_names:
+            merged = keep(
+                _ranked(sampled, keep_names)
+                .select("text_id", "name", F.explode(F.array(*strings)).alias("string"))
+                .where("string.rest is not null")
+                .select("text_id", "name", "string.*"),
+                "strings",
+            )
+        # Stored, so that a string with very many rows can be split in the join.
+        often = keep(merged.groupBy(*key).count().where("count > 1").select(*key), "often")
+        found = merged.join(often, key, "left_semi").select("text_id", "start").distinct()
+        return stored(found, "repeated-starts")
 
 
 def repeated_runs(texts: DataFrame) -> DataFrame:
@@ -205,63 +211,69 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
     ``texts`` has distinct texts: text_id, text (binary) and copies.
     """
     schema = "text_id long, copies long, at long, n long, mark long, span long, loops boolean"
-    runs = stored(texts.select("text_id", "copies", "text").mapInArrow(_runs, schema), "runs")
-    often = (
-        runs.groupBy("mark")
-        .agg(
-            F.sum("copies").alias("seen"),
-            ((F.min("span") < F.max("span")) | F.max("loops")).alias("mixed"),
+    with scratch(texts.sparkSession) as keep:
+        with scratch(texts.sparkSession) as keep_runs:
+            every = texts.select("text_id", "copies", "text").mapInArrow(_runs, schema)
+            runs = keep_runs(every, "runs")
+            often = (
+                runs.groupBy("mark")
+                .agg(
+                    F.sum("copies").alias("seen"),
+                    ((F.min("span") < F.max("span")) | F.max("loops")).alias("mixed"),
+                )
+                .where("seen > 1 or mixed")
+                .drop("seen")
+            )
+            shared = keep(runs.join(often, "mark"), "shared-runs")
+        spans = keep(
+            shared.groupBy("mark", "span", "mixed").agg(
+                F.sum("copies").alias("seen"), F.min(F.struct("text_id", "at", "n")).alias("run")
+            ),
+            "spans",
         )
-        .where("seen > 1 or mixed")
-        .drop("seen")
-    )
-    shared = stored(runs.join(often, "mark"), "shared-runs")
-    spans = stored(
-        shared.groupBy("mark", "span", "mixed").agg(
-            F.sum("copies").alias("seen"), F.min(F.struct("text_id", "at", "n")).alias("run")
-        ),
-        "spans",
-    )
-    whole = shared.join(spans.where("seen > 1"), ["mark", "span"], "left_semi")
-    unsure = (
-        spans.where("mixed")
-        .groupBy("run.text_id")
-        .agg(F.collect_list(F.struct("run.at", "run.n")).alias("runs"))
-    )
-    regions = stored(
-        texts.join(unsure, "text_id")
-        .select("text_id", "text", "runs")
-        .mapInArrow(_regions, "in_text long, from long, text binary")
-        .select("*", F.monotonically_increasing_id().alias("text_id")),
-        "regions",
-    )
-    single = repeated_starts(regions).join(regions.drop("text"), "text_id")
-    return whole.select("text_id", "at", "n").unionByName(
-        single.select(
-            F.col("in_text").alias("text_id"),
-            (F.col("from") + F.col("start")).alias("at"),
-            F.lit(1).cast("long").alias("n"),
+        whole = shared.join(spans.where("seen > 1"), ["mark", "span"], "left_semi")
+        unsure = (
+            spans.where("mixed")
+            .groupBy("run.text_id")
+            .agg(F.collect_list(F.struct("run.at", "run.n")).alias("runs"))
         )
-    )
+        regions = keep(
+            texts.join(unsure, "text_id")
+            .select("text_id", "text", "runs")
+            .mapInArrow(_regions, "in_text long, from long, text binary")
+            .select("*", F.monotonically_increasing_id().alias("text_id")),
+            "regions",
+        )
+        single = repeated_starts(regions).join(regions.drop("text"), "text_id")
+        found = whole.select("text_id", "at", "n").unionByName(
+            single.select(
+                F.col("in_text").alias("text_id"),
+                (F.col("from") + F.col("start")).alias("at"),
+                F.lit(1).cast("long").alias("n"),
+            )
+        )
+        return stored(found, "repeated-runs")
 
 
 def cut_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``cut``: what is left of each text, as bytes, and what went."""
     digest = F.sha2(F.coalesce(F.col(f"doc.`{text}`"), F.lit("")).cast("binary"), 256)
     rows = docs.select(F.struct("*").alias("doc")).withColumn("digest", digest)
-    texts = stored(
-        rows.where(F.octet_length(f"doc.`{text}`") >= LENGTH)
-        .groupBy("digest")
-        .agg(
-            F.first(F.col(f"doc.`{text}`").cast("binary")).alias("text"),
-            F.count("*").alias("copies"),
+    with scratch(docs.sparkSession) as keep:
+        texts = keep(
+            rows.where(F.octet_length(f"doc.`{text}`") >= LENGTH)
+            .groupBy("digest")
+            .agg(
+                F.first(F.col(f"doc.`{text}`").cast("binary")).alias("text"),
+                F.count("*").alias("copies"),
+            )
+            .withColumn("text_id", F.monotonically_increasing_id()),
+            "texts",
         )
-        .withColumn("text_id", F.monotonically_increasing_id()),
-        "texts",
-    )
-    runs = repeated_runs(texts).groupBy("text_id")
-    found = runs.agg(F.collect_list(F.struct("at", "n")).alias("runs"))
-    found = found.join(texts.select("text_id", "digest"), "text_id").drop("text_id")
+        runs = repeated_runs(texts).groupBy("text_id")
+        found = runs.agg(F.collect_list(F.struct("at", "n")).alias("runs"))
+        found = found.join(texts.select("text_id", "digest"), "text_id").drop("text_id")
+        found = stored(found, "repeats")
 
     @F.arrow_udf(CUT)
     def cut(raw: pa.Array, runs: pa.Array) -> pa.Array:
