@@ -27,7 +27,7 @@ from slaterank.operators import metrics as metric_ops
 from slaterank.operators import sessions as sess_ops
 from slaterank.operators import trends
 from slaterank.plans.context import ClickLog
-from slaterank.session import shared_root
+from slaterank.session import shared_root, stored
 from slaterank.sources.tables import read_csv, write_csv, write_table
 
 CAND_KEY = ["session_id", "step", "position"]
@@ -506,6 +506,7 @@ def ndcg_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
 def global_score_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     c = ClickLog(spark, data_dir)
     scored = heuristic_scores(c).filter(F.col("is_train") == 0).select(*CAND_KEY, "s")
+    scored = stored(scored, "scored-candidates")
     return metric_ops.global_average_rank(scored, "s").select(*CAND_KEY, "s", "score_rank")
 
 
