@@ -1,11 +1,14 @@
 """Finding test items inside training documents.
 
-Runs of five words from each test item are counted in the whole corpus. Of every
-four neighbouring runs the rarest becomes a seed, so eight words of an item in a row
-always hold one. Where a document contains a seed, the passage around it is compared
-with the item by Smith-Waterman alignment over words. The score is 1 for a full copy;
-a changed, missing or added word costs 0.5, a word of the item not copied also its 1,
-all per word of the item. So a copy with four fifths of its words intact passes.
+A document holds an item if the Smith-Waterman alignment of their words scores enough.
+The score is 1 for a full copy; a changed, missing or added word costs 0.5, a word of the
+item not copied also its 1, all per word of the item. So a copy with four fifths of its
+words intact passes.
+
+Only passages that can pass are aligned, and none that would pass is left out: a copy of
+n words that passes has at most 0.8 n edits, so at least n - 1 - 0.8 n pairs of
+neighbouring words are intact, within a passage of 1.8 n words. Only a copy of five words
+with another word in each gap has no such pair; there, pairs with one word between count.
 
 Test items are handled in blocks of bounded size, each against all documents, so the
 test set may be of any size. Words are runs of letters, digits and underscores in
@@ -20,7 +23,6 @@ empty tables give no leaks. An input column named ``leaks`` is replaced.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,15 +30,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-RUN = 5
-NEIGHBOURS = 4
+MIN_WORDS = 5
 MIN_SCORE = 0.6
 PENALTY = 0.5
 BLOCK_CHARS = 20_000_000
 LEAKS = "array<struct<item_id: long, score: double, first_word: long, last_word: long>>"
 
 _word = re.compile(r"\w+")
-_mix = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words_of(text: str | None) -> list[str]:
@@ -44,82 +44,90 @@ def words_of(text: str | None) -> list[str]:
 
 
 class TestItems:
-    """One block of test items, with the numbers of their words and runs."""
+    """One block of test items, with the places of their pairs of words."""
 
     __test__ = False
 
     def __init__(self, items: list[tuple[int, str]]):
         split = [(item, words_of(text)) for item, text in items]
-        self.items = [(item, w) for item, w in split if len(w) >= RUN]
+        self.items = [(item, w) for item, w in split if len(w) >= MIN_WORDS]
         self.number: dict[str, int] = {}
         for _, w in self.items:
             for x in w:
                 self.number.setdefault(x, len(self.number) + 1)
         self.ids = [self.numbers(w) for _, w in self.items]
-        runs = [self.runs(x) for x in self.ids]
-        self.known = np.unique(np.concatenate([*runs, np.empty(0, "u8")]))
-        self.item_runs = runs
+        sizes = np.array([len(x) for x in self.ids], "i8")
+        edits = (sizes * (1 - MIN_SCORE) / PENALTY + 1e-9).astype("i8")
+        self.reach = sizes + edits
+        self.needed = np.maximum(sizes - 1 - edits, 1)
+        self.gapped = sizes - 1 - edits < 1
+        found = [np.empty((0, 2), "i8")]
+        for i, x in enumerate(self.ids):
+            pairs = self.pairs(x)
+            if self.gapped[i]:
+                pairs = np.concatenate([pairs, -pairs])
+            found.append(np.stack([pairs, np.full(len(pairs), i)], 1))
+        pairs, self.owners = np.unique(np.concatenate(found), axis=0).T
+        self.known, first = np.unique(pairs, return_index=True)
+        self.bounds = np.append(first, len(pairs))
 
     def numbers(self, words: list[str]) -> np.ndarray:
         """The number of each word; 0 for words that no item has."""
         get = self.number.get
-        return np.array([get(w, 0) for w in words], "u8")
-
-    @staticmethod
-    def runs(numbers: np.ndarray) -> np.ndarray:
-        """A hash of each run of words; 0 if a word is in no item."""
-        n = len(numbers) - RUN + 1
-        if n < 1:
-            return np.empty(0, "u8")
-        value, known = np.zeros(n, "u8"), np.ones(n, bool)
-        for k in range(RUN):
-            part = numbers[k : k + n]
-            value = (value ^ part) * _mix
-            value ^= value >> np.uint64(29)
-            known &= part > 0
-        return np.where(known, value | np.uint64(1), np.uint64(0))
-
-    def choose_seeds(self, counts: dict[int, int]) -> None:
-        """Keep the rarest of each few neighbouring runs, with its places in items."""
-        self.places: dict[int, list[tuple[int, int]]] = {}
-        for i, runs in enumerate(self.item_runs):
-            rarity = [(counts.get(int(r), 0), int(r)) for r in runs]
-            last = max(1, len(runs) - NEIGHBOURS + 1)
-            chosen = {
-                min(range(k, min(k + NEIGHBOURS, len(runs))), key=rarity.__getitem__)
-                for k in range(last)
-            }
-            for k in sorted(chosen):
-                self.places.setdefault(int(runs[k]), []).append((i, k))
+        return np.array([get(w, 0) for w in words], "i8")
+
+    def pairs(self, numbers: np.ndarray, step: int = 1) -> np.ndarray:
+        """A number for each two words ``step`` apart; 0 if one is in no item."""
+        left, right = numbers[:-step], numbers[step:]
+        return np.where((left > 0) & (right > 0), left * (len(self.number) + 1) + right, 0)
+
+    def passages(self, numbers: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Items and the passages, from start to end, that may hold a copy of them."""
+        if not len(self.known):
+            return
+        pairs = self.pairs(numbers)
+        at = np.flatnonzero(pairs)
+        pairs = pairs[at]
+        if self.gapped.any():
+            apart = -self.pairs(numbers, 2)
+            more = np.flatnonzero(apart)
+            at, pairs = np.concatenate([at, more]), np.concatenate([pairs, apart[more]])
+        found = np.minimum(np.searchsorted(self.known, pairs), len(self.known) - 1)
+        hit = self.known[found] == pairs
+        at, found = at[hit], found[hit]
+        first, times = self.bounds[found], self.bounds[found + 1] - self.bounds[found]
+        within = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        items, at = self.owners[np.repeat(first, times) + within], np.repeat(at, times)
+        order = np.lexsort((at, items))
+        items, at = items[order], at[order]
+        first = np.arange(len(at))
+        last = first + self.needed[items] - 1
+        first, last = first[last < len(at)], last[last < len(at)]
+        reach = self.reach[items[first]]
+        near = (items[first] == items[last]) & (at[last] + 2 - at[first] <= reach)
+        first, last, reach = first[near], last[near], reach[near]
+        starts = np.maximum(at[last] + 2 - reach, 0)
+        ends = np.minimum(at[first] + reach, len(numbers))
+        # Passages of one item that overlap are one.
+        new = np.ones(len(first), bool)
+        new[1:] = (items[first[1:]] != items[first[:-1]]) | (starts[1:] > ends[:-1])
+        final = np.append(new[1:], True)[: len(new)]
+        yield from zip(items[first[new]].tolist(), starts[new].tolist(), ends[final].tolist())
 
     def find(self, text: str | None) -> list[dict]:
         """The items that ``text`` holds a copy of."""
         numbers = self.numbers(words_of(text))
-        runs = self.runs(numbers)
-        at = [p for p in np.flatnonzero(runs).tolist() if int(runs[p]) in self.places]
-        windows: dict[int, list[list[int]]] = {}
-        for p in at:
-            for i, k in self.places[int(runs[p])]:
-                n = len(self.ids[i])
-                slack = n // 2 + 2
-                start, end = max(0, p - k - slack), min(len(numbers), p - k + n + slack)
-                known = windows.setdefault(i, [])
-                if known and abs(start - known[-1][0]) <= slack:
-                    known[-1] = [min(known[-1][0], start), max(known[-1][1], end)]
-                else:
-                    known.append([start, end])
         best: dict[int, dict] = {}
-        for i, spans in windows.items():
+        for i, start, end in self.passages(numbers):
             item = self.items[i][0]
-            for start, end in spans:
-                score, last = align(self.ids[i], numbers[start:end])
-                if score >= MIN_SCORE and score > best.get(item, {"score": 0})["score"]:
-                    best[item] = {
-                        "item_id": item,
-                        "score": score,
-                        "first_word": int(start),
-                        "last_word": int(start + last),
-                    }
+            score, last = align(self.ids[i], numbers[start:end])
+            if score >= MIN_SCORE and score > best.get(item, {"score": 0})["score"]:
+                best[item] = {
+                    "item_id": item,
+                    "score": score,
+                    "first_word": start,
+                    "last_word": start + last,
+                }
         return [best[item] for item in sorted(best)]
 
 
@@ -137,24 +145,6 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
     return best / len(item), end
 
 
-def _count_runs(docs: DataFrame, text: str, items) -> dict[int, int]:
-    """How often each run of the items occurs in the corpus."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, seen = items.value, Counter()
-        for batch in batches:
-            for value in batch["text"]:
-                runs = block.runs(block.numbers(words_of(value.as_py())))
-                seen.update(runs[runs > 0].tolist())
-        known = set(block.known.tolist())
-        rows = [(r, n) for r, n in seen.items() if r in known]
-        columns = [np.array([r for r, _ in rows], "u8").view("i8"), [n for _, n in rows]]
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["run", "n"])
-
-    rows = docs.select(F.col(text).alias("text")).mapInArrow(count, "run long, n long")
-    return {r.run % (1 << 64): r.n for r in rows.groupBy("run").agg(F.sum("n").alias("n")).collect()}
-
-
 def _blocks(benchmark: DataFrame, item_id: str, text: str) -> Iterator[list]:
     """The items with a text, in blocks of about ``BLOCK_CHARS`` characters."""
     items = benchmark.select(F.col(item_id).alias("item"), F.col(text).alias("text")).na.drop()
@@ -190,10 +180,7 @@ def find_leaks(
     """``docs`` with ``leaks``: the test items of which each document has a copy."""
     found = []
     for rows in _blocks(benchmark, item_id, item_text):
-        block = TestItems(rows)
-        sc = docs.sparkSession.sparkContext
-        block.choose_seeds(_count_runs(docs, text, sc.broadcast(block)))
-        items = sc.broadcast(block)
+        items = docs.sparkSession.sparkContext.broadcast(TestItems(rows))
         found.append(_search(items)(F.col(text)))
     return docs.withColumn("leaks", F.concat(*found))
 

@@ -89,6 +89,28 @@ def test_edited_test_items_are_found(spark):
     assert {r.doc_id for r in decontaminate.drop_leaks(docs, bench).collect()} == {0, 3, 9}
 
 
+def test_every_copy_that_scores_enough_is_found():
+    """The texts are made up, with words changed, left out and added on purpose."""
+    rng = random.Random(4)
+    item = made_up_words(rng, 40)
+    fifths = [w if i % 5 < 4 else "changed" for i, w in enumerate(item)]
+    spread = " added ".join(item[:5]).split()
+    cases = [(item, fifths), (item[:5], spread)]
+    for _ in range(300):
+        short = [f"w{rng.randrange(40)}" for _ in range(rng.randrange(5, 25))]
+        edited = [rng.choice([[w], [w], [w], [w, "added"], ["changed"], []]) for w in short]
+        cases.append((short, sum(edited, [])))
+    passed = []
+    for item, copy in cases:
+        text = made_up_words(rng, 50) + copy + made_up_words(rng, 50)
+        block = decontaminate.TestItems([(7, " ".join(item))])
+        best, _ = decontaminate.align(block.ids[0], block.numbers(text))
+        found = [x["score"] for x in block.find(" ".join(text))]
+        assert found == [best] * (best >= decontaminate.MIN_SCORE)
+        passed.append(len(found))
+    assert passed[:2] == [1, 1] and 50 < sum(passed) < 300
+
+
 def test_longest_url_rule_wins(spark):
     rules = [("org", "/", "allow"), ("x.org", "/a", "block"), ("x.org", "/ab", "allow")]
     urls = ["http://X.org/a?q", "http://y.x.org/abc", "http://zx.org/a", "http://x.org", None, "x.org/a"]
