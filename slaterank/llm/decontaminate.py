@@ -17,6 +17,7 @@ lower case.
 Defined cases: NULL and wordless texts hold no leaks; an item of fewer than five words
 cannot be told from ordinary text and is never found; an item found several times in a
 document counts once, with its best score; repeated items with one id are one item;
+items without an id are told apart by their text and reported with a NULL id;
 empty tables give no leaks. An input column named ``leaks`` is replaced.
 """
 
@@ -48,8 +49,8 @@ class TestItems:
 
     __test__ = False
 
-    def __init__(self, items: list[tuple[int, str]]):
-        split = [(item, words_of(text)) for item, text in items]
+    def __init__(self, items: list[tuple[int | None, str]]):
+        split = [(item, words_of(text)) for item, text in dict.fromkeys(items)]
         self.items = [(item, w) for item, w in split if len(w) >= MIN_WORDS]
         self.number: dict[str, int] = {}
         for _, w in self.items:
@@ -117,18 +118,19 @@ class TestItems:
     def find(self, text: str | None) -> list[dict]:
         """The items that ``text`` holds a copy of."""
         numbers = self.numbers(words_of(text))
-        best: dict[int, dict] = {}
+        best: dict[tuple[bool, int], dict] = {}
         for i, start, end in self.passages(numbers):
             item = self.items[i][0]
+            key = (item is None, i if item is None else item)
             score, last = align(self.ids[i], numbers[start:end])
-            if score >= MIN_SCORE and score > best.get(item, {"score": 0})["score"]:
-                best[item] = {
+            if score >= MIN_SCORE and score > best.get(key, {"score": 0})["score"]:
+                best[key] = {
                     "item_id": item,
                     "score": score,
                     "first_word": start,
                     "last_word": start + last,
                 }
-        return [best[item] for item in sorted(best)]
+        return [best[key] for key in sorted(best)]
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
@@ -147,7 +149,8 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
 
 def _blocks(benchmark: DataFrame, item_id: str, text: str) -> Iterator[list]:
     """The items with a text, in blocks of about ``BLOCK_CHARS`` characters."""
-    items = benchmark.select(F.col(item_id).alias("item"), F.col(text).alias("text")).na.drop()
+    items = benchmark.select(F.col(item_id).alias("item"), F.col(text).alias("text"))
+    items = items.na.drop(subset="text")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     n = chars // BLOCK_CHARS + 1
     for k in range(n):

@@ -111,6 +111,16 @@ def test_every_copy_that_scores_enough_is_found():
     assert passed[:2] == [1, 1] and 50 < sum(passed) < 300
 
 
+def test_items_without_an_id_are_found(spark):
+    rng = random.Random(5)
+    one, two = (" ".join(made_up_words(rng, 20)) for _ in range(2))
+    docs = spark.createDataFrame([(0, one), (1, f"{two} {one}"), (2, "other")], "doc_id long, text string")
+    bench = spark.createDataFrame([(None, one), (None, one), (None, two), (3, one)], "item_id long, text string")
+    found = {r.doc_id: [x.item_id for x in r.leaks] for r in decontaminate.find_leaks(docs, bench).collect()}
+    assert found == {0: [3, None], 1: [3, None, None], 2: []}
+    assert [r.doc_id for r in decontaminate.drop_leaks(docs, bench).collect()] == [2]
+
+
 def test_longest_url_rule_wins(spark):
     rules = [("org", "/", "allow"), ("x.org", "/a", "block"), ("x.org", "/ab", "allow")]
     urls = ["http://X.org/a?q", "http://y.x.org/abc", "http://zx.org/a", "http://x.org", None, "x.org/a"]
