@@ -7,10 +7,10 @@ while the word counts grow with the corpus.
 
 The texts are encoded once into chunks of about a million words. A chunk numbers its own
 words, so only its list of distinct words takes part in counting and in looking up the
-corpus counts, not every word of every text. Training sums the expected counts of
-Baum-Welch over all partitions, ``ROUNDS`` times over all training texts; the start
-values come from a bounded piece of one chunk. For training, texts are cut into runs of
-``RUN`` words. Scoring is exact: a scaled forward recursion over each whole text.
+corpus counts, not every word of every text. Each round of Baum-Welch sums the expected
+counts of all training texts, until a round gains less than ``SETTLED`` in log likelihood
+a word; so the order of the table has no part in the model. For training, texts are cut
+into runs of ``RUN`` words. Scoring is exact: a scaled forward recursion over each whole text.
 
 Defined cases: a NULL or empty text is the end sign alone; without training texts all
 counts are 0; a NULL id counts as training; repeated rows count and appear each time; an
@@ -33,9 +33,7 @@ from slaterank.session import stored
 
 STATES = 8
 CLASSES = 4096
-ROUNDS = 2
-START_ROUNDS = 15
-START_WORDS = 200_000
+SETTLED = 1e-4
 CHUNK_WORDS = 1_000_000
 RUN = 256
 END = b" "
@@ -138,44 +136,49 @@ def _in_step(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nd
     order = np.argsort(-lengths, kind="stable")
     starts, lengths = starts[order], lengths[order]
     step = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    places = (np.repeat(starts, lengths) + step)[np.argsort(step, kind="stable")]
+    # Small integers are sorted several times faster.
+    small = step.astype(np.min_scalar_type(int(lengths.max(initial=0))))
+    places = (np.repeat(starts, lengths) + step)[np.argsort(small, kind="stable")]
     return places, order, np.bincount(step)
 
 
-def expected_counts(model: MarkovModel, classes: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Baum-Welch counts of texts of ``classes``, laid out as ``from_counts`` takes them."""
+def expected_counts(
+    model: MarkovModel, classes: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """Baum-Welch counts of texts of ``classes``, laid out as ``from_counts`` takes them,
+    and the log likelihood of the texts."""
     counts = np.zeros((CLASSES + 1 + STATES + 1, STATES))
     if not len(classes):
-        return counts
+        return counts, 0.0
     begins = np.concatenate([[0], ends[:-1]])
     runs = -(-(ends - begins) // RUN)
     within = np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs)
     starts = np.repeat(begins, runs) + within * RUN
     lengths = np.minimum(RUN, np.repeat(ends, runs) - starts)
     places, _, active = _in_step(starts, lengths)
-    seen = classes[places]
+    seen = classes[places].astype(np.intp, copy=False)
     move, emit = model.move.astype("f4"), model.emit.astype("f4")[seen]
     forward, scale = np.empty_like(emit), np.empty((len(emit), 1), "f4")
-    bounds = np.concatenate([[0], np.cumsum(active)])
+    bounds, ones = np.concatenate([[0], np.cumsum(active)]), np.ones((STATES, 1), "f4")
     for t, n in enumerate(active):
         a = bounds[t]
-        before = forward[bounds[t - 1] : bounds[t - 1] + n] @ move if t else model.start
+        before = forward[bounds[t - 1] : bounds[t - 1] + n] @ move if t else model.start.astype("f4")
         now = before * emit[a : a + n]
-        scale[a : a + n] = now.sum(1, keepdims=True)
-        forward[a : a + n] = now / scale[a : a + n]
+        np.matmul(now, ones, out=scale[a : a + n])
+        np.divide(now, scale[a : a + n], out=forward[a : a + n])
     backward, emit = np.ones_like(forward), emit / scale
     for t in range(len(active) - 1, 0, -1):
         a, n = bounds[t], active[t]
         emit[a : a + n] *= backward[a : a + n]
-        backward[bounds[t - 1] : bounds[t - 1] + n] = emit[a : a + n] @ move.T
-    later = np.arange(bounds[1], len(seen))
-    earlier = later - np.repeat(active[:-1], active[1:])
-    counts[CLASSES + 1 : -1] = model.move * (forward[earlier].T @ emit[later])
+        earlier = slice(bounds[t - 1], bounds[t - 1] + n)
+        np.matmul(emit[a : a + n], move.T, out=backward[earlier])
+        counts[CLASSES + 1 : -1] += forward[earlier].T @ emit[a : a + n]
+    counts[CLASSES + 1 : -1] *= model.move
     share = forward * backward
     counts[-1] = share[: active[0]].sum(0)
     for s in range(STATES):
         counts[: CLASSES + 1, s] = np.bincount(seen, share[:, s], CLASSES + 1)
-    return counts
+    return counts, float(np.log(scale).sum(dtype="f8"))
 
 
 def log_likelihood(model: MarkovModel, classes: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -195,48 +198,50 @@ def log_likelihood(model: MarkovModel, classes: np.ndarray, ends: np.ndarray) ->
     return found
 
 
-def _training_part(row: dict) -> tuple[np.ndarray, np.ndarray]:
+def _training_part(row: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Classes and ends of the texts of a chunk that are not held out."""
-    ends, held = np.array(row["ends"]), np.array(row["held_out"], bool)
+    ends, held, classes = (
+        row[c][0].values.to_numpy(zero_copy_only=False) for c in ("ends", "held_out", "classes")
+    )
     lengths = np.diff(ends, prepend=0)
-    classes = np.array(row["classes"])[np.frombuffer(row["numbers"], "<u4")]
+    classes = classes[np.frombuffer(row["numbers"][0].as_py(), "<u4")]
     return classes[np.repeat(~held, lengths)], np.cumsum(lengths[~held])
 
 
-def train(chunks: DataFrame, rounds: int = ROUNDS) -> MarkovModel:
+def train(chunks: DataFrame) -> MarkovModel:
     """Fit the model to the texts of ``chunks`` that are not held out."""
     needed = chunks.select("held_out", "ends", "numbers", "classes")
-    model = MarkovModel.random()
-    if first := needed.first():
-        classes, ends = _training_part(first.asDict())
-        last = max(1, int(np.searchsorted(ends, START_WORDS)))
-        ends = np.minimum(ends[:last], START_WORDS)
-        for _ in range(START_ROUNDS):
-            found = expected_counts(model, classes[: ends[-1] if len(ends) else 0], ends)
-            model = MarkovModel.from_counts(found)
-    for _ in range(rounds):
-        model = MarkovModel.from_counts(_sum_counts(needed, model))
+    model, before, gain = MarkovModel.random(), -np.inf, np.inf
+    while gain >= SETTLED:
+        counts, likelihood = _sum_counts(needed, model)
+        model = MarkovModel.from_counts(counts)
+        gain = (likelihood - before) / max(1, counts[: CLASSES + 1].sum())
+        before = likelihood
     return model
 
 
-def _sum_counts(chunks: DataFrame, model: MarkovModel) -> np.ndarray:
+def _sum_counts(chunks: DataFrame, model: MarkovModel) -> tuple[np.ndarray, float]:
+    """What ``expected_counts`` gives for all training texts; the likelihood travels as a row."""
     shared = chunks.sparkSession.sparkContext.broadcast(model)
     states = [f"s{i}" for i in range(STATES)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((CLASSES + 2 + STATES, STATES))
+        total = np.zeros((CLASSES + 3 + STATES, STATES))
         for batch in batches:
             for i in range(batch.num_rows):
-                total += expected_counts(shared.value, *_training_part(batch.slice(i, 1).to_pylist()[0]))
+                part = _training_part(batch.slice(i, 1))
+                counts, likelihood = expected_counts(shared.value, *part)
+                total[:-1] += counts
+                total[-1, 0] += likelihood
         rows = np.arange(len(total), dtype="i4")
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in (rows, *total.T)], ["row", *states])
 
     parts = chunks.mapInArrow(count, ", ".join(["row int", *[f"{s} double" for s in states]]))
     summed = parts.groupBy("row").agg(*[F.sum(s).alias(s) for s in states]).toArrow()
-    total = np.zeros((CLASSES + 2 + STATES, STATES))
+    total = np.zeros((CLASSES + 3 + STATES, STATES))
     if summed.num_rows:
         total[summed["row"].to_numpy()] = np.stack([summed[s].to_numpy() for s in states], 1)
-    return total
+    return total[:-1], float(total[-1, 0])
 
 
 def score(chunks: DataFrame, model: MarkovModel) -> DataFrame:

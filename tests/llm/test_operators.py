@@ -159,3 +159,19 @@ def test_forward_recursion_sums_all_paths():
     want = np.log([state.sum(), (model.start * model.emit[7]).sum()])
     assert markov.log_likelihood(model, classes, ends) == pytest.approx(want)
     assert markov.word_class(b"of") == zlib.crc32(b"of") % markov.CLASSES
+
+
+def test_model_does_not_depend_on_the_order_of_texts(spark, monkeypatch):
+    """The texts are made up, in two invented languages; the first is long and held out."""
+    monkeypatch.setattr(markov, "CHUNK_WORDS", 2000)
+    rng = random.Random(6)
+    texts = [" ".join(f"{a}{rng.randrange(50)}" for _ in range(100)) for a in "ab" for _ in range(100)]
+    held = (0, " ".join(made_up_words(rng, 3000)), True)
+    rows = [held, *((i, t, False) for i, t in enumerate(texts, 1))]
+    models = []
+    for order in (rows, rows[::-1], rng.sample(rows, len(rows))):
+        docs = spark.createDataFrame(order, "doc_id long, text string, held boolean").coalesce(1)
+        models.append(markov.train(markov.encode(docs, "doc_id", "text", F.col("held"))))
+    for other in models[1:]:
+        assert np.allclose(models[0].move, other.move, atol=0.01)
+        assert np.allclose(models[0].emit, other.emit, atol=0.001)
