@@ -28,6 +28,7 @@ import base64
 import codecs
 import os
 import re
+from array import array
 from collections.abc import Iterable
 
 import numpy as np
@@ -85,7 +86,7 @@ class Transducer:
 
     def clear(self) -> None:
         self.states: dict[tuple, _State] = {}
-        self.apart: dict[tuple[int, int], bool] = {}
+        self.apart: dict[int, bool] = {}
         self.start = _State(self, (((), -1, 0),))
 
     def edges(self, token: int) -> tuple[list, list]:
@@ -133,18 +134,20 @@ class Transducer:
 
     def arc(self, guesses: tuple, byte: int) -> tuple[tuple, _State]:
         after = []
+        nodes, goes_on, token_at, apart = self.nodes, self.goes_on, self.token_at, self.apart
         for held, left, node in guesses:
-            node = self.nodes.get(node << 8 | byte)
+            node = nodes.get(node << 8 | byte)
             if node is None:
                 continue
-            if self.goes_on[node]:
+            if goes_on[node]:
                 after.append((held, left, node))
-            token = self.token_at[node]
+            token = token_at[node]
             if token >= 0:
-                apart = left < 0 or self.apart.get((left, token))
-                if apart is None:
-                    apart = self.apart[left, token] = self.stay_apart(left, token)
-                if apart:
+                pair = left << 32 | token
+                stays = left < 0 or apart.get(pair)
+                if stays is None:
+                    stays = apart[pair] = self.stay_apart(left, token)
+                if stays:
                     after.append(((*held, token), token, 0))
         # Tokens on which all guesses agree are final.
         agreed = ()
@@ -201,23 +204,31 @@ class Tokenizer:
         machine = self.transducer
         if len(machine.states) > MOST_STATES:
             machine.clear()
-        ids = [token for piece in self.split(text) for token in machine.encode(piece.encode())]
-        return np.array(ids, "<i4").tobytes()
+        ids = array("i")
+        for piece in self.split(text):
+            ids.extend(machine.encode(piece.encode()))
+        return ids.tobytes()
 
     def encode(self, text: str | None) -> bytes:
-        """Token ids as little-endian 32-bit integers."""
+        """Token ids as 32-bit integers."""
         if len(self.known) > MOST_WORDS:
             self.known.clear()
-        first, *words = self.cut(text or "")
+        first, *words = (text or "").split(" ")
         found = list(map(self.known.get, words))
-        if None in found:
-            for i, ids in enumerate(found):
-                if ids is None:
-                    word = words[i]
-                    found[i] = self.known.get(word) or self._read(f" {word}")
-                    if len(word) < LONG_WORD:
-                        self.known[word] = found[i]
-        return b"".join([self._read(first), *found])
+        try:
+            return self._read(first) + b"".join(found)
+        except TypeError:
+            # Some words are new. Those at other space than single ones are never known.
+            first, *words = self.cut(text)
+            return self._read(first) + b"".join(map(self._learn, words))
+
+    def _learn(self, word: str) -> bytes:
+        ids = self.known.get(word)
+        if ids is None:
+            ids = self._read(f" {word}")
+            if len(word) < LONG_WORD:
+                self.known[word] = ids
+        return ids
 
     def decode(self, ids: Iterable[int]) -> str:
         out, state = [], self.whole
@@ -259,7 +270,7 @@ class BytePairs:
             tokenizer = _tokenizer(ranks.value)
             rows = [tokenizer.encode(text.as_py()) for text in texts]
             ends = np.cumsum([0, *(len(row) // 4 for row in rows)], dtype="i4")
-            ids = pa.array(np.frombuffer(b"".join(rows), "<i4"))
+            ids = pa.array(np.frombuffer(b"".join(rows), "i4"))
             return pa.ListArray.from_arrays(pa.array(ends), ids)
 
         # Else the planner may encode a text once for each use of its ids.
