@@ -39,10 +39,10 @@ from pyspark.sql import functions as F
 
 # How the vocabulary's texts are split: English endings, letters, digits, other signs, space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MOST_STATES = 150_000
-MOST_WORDS = 500_000
+MOST_STATES = 60_000
+MOST_WORDS = 250_000
 LONG_WORD = 40
-_loaded: dict[int, Tokenizer] = {}
+_loaded: dict[tuple, Encoder | Decoder] = {}
 
 
 class _State(dict):
@@ -169,32 +169,13 @@ class Transducer:
         return [*out, *state.last]
 
 
-class _Unfinished(dict):
-    """Steps by token from a state of the UTF-8 machine: new characters, next state."""
-
-    __slots__ = ("known", "pending", "tokens")
-
-    def __init__(self, pending: bytes, tokens: dict[int, bytes], known: dict):
-        self.pending, self.tokens, self.known = pending, tokens, known
-        known[pending] = self
-
-    def __missing__(self, token: int) -> tuple[str, _Unfinished]:
-        raw = self.pending + self.tokens[token]
-        text, used = codecs.utf_8_decode(raw, "replace", False)
-        rest = raw[used:]
-        state = self.known.get(rest)
-        self[token] = step = text, state or _Unfinished(rest, self.tokens, self.known)
-        return step
-
-
-class Tokenizer:
-    """Encodes and decodes texts by a table of ranks; remembers words seen before."""
+class Encoder:
+    """Encodes texts by a table of ranks; remembers words seen before."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.transducer = Transducer(ranks)
         # Ids of what stands between two single spaces, and of the space before it.
         self.known: dict[str, bytes] = {}
-        self.whole = _Unfinished(b"", self.transducer.tokens, {})
         self.split = regex.compile(SPLIT).findall
         # Pieces never reach across a single space between other signs.
         self.cut = re.compile(r" (?<=\S )(?=\S)").split
@@ -230,7 +211,32 @@ class Tokenizer:
                 self.known[word] = ids
         return ids
 
-    def decode(self, ids: Iterable[int]) -> str:
+
+class _Unfinished(dict):
+    """Steps by token from a state of the UTF-8 machine: new characters, next state."""
+
+    __slots__ = ("known", "pending", "tokens")
+
+    def __init__(self, pending: bytes, tokens: dict[int, bytes], known: dict):
+        self.pending, self.tokens, self.known = pending, tokens, known
+        known[pending] = self
+
+    def __missing__(self, token: int) -> tuple[str, _Unfinished]:
+        raw = self.pending + self.tokens[token]
+        text, used = codecs.utf_8_decode(raw, "replace", False)
+        rest = raw[used:]
+        state = self.known.get(rest)
+        self[token] = step = text, state or _Unfinished(rest, self.tokens, self.known)
+        return step
+
+
+class Decoder:
+    """Texts of token ids."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.whole = _Unfinished(b"", {rank: token for token, rank in ranks.items()}, {})
+
+    def __call__(self, ids: Iterable[int]) -> str:
         out, state = [], self.whole
         for token in ids:
             text, state = state[token]
@@ -240,12 +246,12 @@ class Tokenizer:
         return "".join(out)
 
 
-def _tokenizer(ranks: dict[bytes, int]) -> Tokenizer:
-    """One tokenizer for each Python worker."""
-    key = hash(frozenset(ranks.items()))
+def _loaded_as(kind: type, ranks: dict[bytes, int]) -> Encoder | Decoder:
+    """One encoder or decoder for each Python worker."""
+    key = kind, hash(frozenset(ranks.items()))
     if key not in _loaded:
         _loaded.clear()
-        _loaded[key] = Tokenizer(ranks)
+        _loaded[key] = kind(ranks)
     return _loaded[key]
 
 
@@ -267,8 +273,8 @@ class BytePairs:
 
         @F.arrow_udf("array<int>")
         def encoded(texts: pa.Array) -> pa.Array:
-            tokenizer = _tokenizer(ranks.value)
-            rows = [tokenizer.encode(text.as_py()) for text in texts]
+            encode = _loaded_as(Encoder, ranks.value).encode
+            rows = [encode(text.as_py()) for text in texts]
             ends = np.cumsum([0, *(len(row) // 4 for row in rows)], dtype="i4")
             ids = pa.array(np.frombuffer(b"".join(rows), "i4"))
             return pa.ListArray.from_arrays(pa.array(ends), ids)
@@ -282,7 +288,7 @@ class BytePairs:
 
         @F.arrow_udf("string")
         def decoded(lists: pa.Array) -> pa.Array:
-            decode = _tokenizer(ranks.value).decode
+            decode = _loaded_as(Decoder, ranks.value)
             rows = (row.values for row in lists)
             return pa.array([None if r is None else decode(r.to_numpy().tolist()) for r in rows], pa.string())
 

@@ -23,14 +23,14 @@ def test_ids_equal_the_library(name, monkeypatch):
     monkeypatch.setattr(bpe, "MOST_STATES", 2000)
     ranks = bpe.read_ranks(ranks_file(name))
     plain = tiktoken.Encoding("plain", pat_str=bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
-    own, rng = bpe.Tokenizer(ranks), random.Random(1)
+    own, decode, rng = bpe.Encoder(ranks), bpe.Decoder(ranks), random.Random(1)
     for _ in range(3000):
         text = "".join(rng.choice(PIECES) for _ in range(rng.randrange(40)))
         ids = np.frombuffer(own.encode(text), "<i4").tolist()
         assert ids == plain.encode_ordinary(text)
-        assert own.decode(ids) == text
+        assert decode(ids) == text
         odd = [rng.randrange(len(ranks)) for _ in range(rng.randrange(20))]
-        assert own.decode(odd) == plain.decode(odd)
+        assert decode(odd) == plain.decode(odd)
 
 
 def test_round_trip_of_a_table(spark):
