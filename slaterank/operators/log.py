@@ -92,7 +92,11 @@ def prepare_log(train: DataFrame, test: DataFrame) -> DataFrame:
     Adds ``is_train``, ``is_y`` (target flag), ``event_time`` (UTC timestamp)
     and the parsed slate lists. Raw columns are kept unchanged.
     """
-    log = stack_splits(train, test)
+    return mark_and_parse(stack_splits(train, test))
+
+
+def mark_and_parse(log: DataFrame) -> DataFrame:
+    """The stacked log with target flags, event times and parsed slates."""
     log = log.withColumn("is_y", target_flag())
     log = log.withColumn("event_time", F.timestamp_seconds("timestamp"))
     return parse_slates(log)

@@ -16,8 +16,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slaterank.functions.kernels import not_negative
+from slaterank.functions.kernels import CLICKOUT, not_negative
 from slaterank.operators import affinity as aff
+from slaterank.operators import audit, click_model, returning, similarity, trends
 from slaterank.operators import candidates as cand_ops
 from slaterank.operators import catalogue as cat_ops
 from slaterank.operators import export as export_ops
@@ -25,7 +26,6 @@ from slaterank.operators import items as item_ops
 from slaterank.operators import log as log_ops
 from slaterank.operators import metrics as metric_ops
 from slaterank.operators import sessions as sess_ops
-from slaterank.operators import trends
 from slaterank.plans.context import ClickLog
 from slaterank.session import shared_root, stored
 from slaterank.sources.tables import read_csv, write_csv, write_table
@@ -563,3 +563,49 @@ def slate_price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_popularity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks and impressions of each item per day, with three-day means."""
     return trends.popularity_trend(ClickLog(spark, data_dir).log)
+
+
+# Audit, click model and history of users ---------------------------------------
+
+
+def audit_event_log(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """How often each check of the raw tables fails.
+
+    Every faulty row goes to the quarantine table at ``path``, once for each check it fails,
+    with the names of its table and of the check. A rerun replaces the table.
+    """
+    c = ClickLog(spark, data_dir)
+    faults = {
+        "train_log": audit.log_faults(c.train_raw, c.test_raw, c.items_raw),
+        "test_log": audit.log_faults(c.test_raw, c.train_raw, c.items_raw),
+        "submission_template": audit.template_faults(c.template, c.test_raw),
+    }
+    every = None
+    for name, rows in faults.items():
+        rows = rows.withColumn("table_name", F.lit(name))
+        every = rows if every is None else every.unionByName(rows, allowMissingColumns=True)
+    path = path or output_path(spark, "quarantine", data_dir)
+    write_table(every, path)
+    checks = {name: audit.LOG_CHECKS for name in ("train_log", "test_log")}
+    checks["submission_template"] = audit.TEMPLATE_CHECKS
+    return audit.fault_counts(spark.read.schema(every.schema).parquet(path), checks)
+
+
+def position_click_model(
+    spark: SparkSession, data_dir: str, rounds: int = click_model.ROUNDS
+) -> DataFrame:
+    """How often each position is looked at and how attractive each item is."""
+    log = ClickLog(spark, data_dir).log
+    clicks = log.where((F.col("action_type") == CLICKOUT) & (F.col("is_y") == 0))
+    return click_model.position_click_model(clicks.where("reference is not null"), rounds)
+
+
+def earlier_session_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each target's user did with its displayed items in earlier sessions."""
+    return returning.earlier_session_history(ClickLog(spark, data_dir).log)
+
+
+def touched_item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much displayed items resemble the others that the session looked at."""
+    c = ClickLog(spark, data_dir)
+    return similarity.touched_item_similarity(c.log, c.catalogue)

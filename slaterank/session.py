@@ -11,10 +11,15 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+SHUFFLE_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def local_session(
     cores: int = 8,
     shuffle_partitions: int = 8,
@@ -75,3 +80,28 @@ def stored(df: DataFrame, label: str, **options: str) -> DataFrame:
     path = f"{shared_root(df.sparkSession)}/tables/{label}-{uuid.uuid4().hex}"
     df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Tables that a job needs only for a while.
+
+    Yields ``keep(df, label)``, which writes ``df`` to the shared folder and reads it back.
+    These tables are deleted at the end of the block, so a result that outlives it must be
+    ``stored`` before. In the block Spark drops a query's shuffle files when the query is
+    done; no later query reads them, as each reads stored tables.
+    """
+    folder = f"{shared_root(spark)}/tables/scratch-{uuid.uuid4().hex}"
+    before = spark.conf.get(SHUFFLE_CLEAN_UP, "false")
+
+    def keep(df: DataFrame, label: str) -> DataFrame:
+        df.write.option("compression", "zstd").parquet(f"{folder}/{label}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{label}")
+
+    spark.conf.set(SHUFFLE_CLEAN_UP, "true")
+    try:
+        yield keep
+    finally:
+        spark.conf.set(SHUFFLE_CLEAN_UP, before)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

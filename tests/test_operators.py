@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from slaterank.operators import catalogue, log, ranker
 from slaterank.plans import jobs
 from slaterank.plans.context import ClickLog
+from slaterank.plans.modeling import SampledClickLog
 from slaterank.streaming import jobs as stream_jobs
 
 
@@ -37,6 +38,17 @@ def test_sample_keeps_whole_sessions(spark, data_root):
     assert joined.filter(sampled["count"] != per_session["count"]).count() == 0
 
 
+def test_sampled_log_has_its_share_of_targets(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    every = ClickLog(spark, d).targets.select("session_id", "step")
+    sampled = SampledClickLog(spark, d, 0.1, 3)
+    kept = sampled.targets.select("session_id", "step")
+    n = every.count()
+    assert abs(kept.count() - 0.1 * n) <= 4 * (0.09 * n) ** 0.5
+    assert kept.exceptAll(every).isEmpty()
+    assert kept.join(sampled.log, ["session_id", "step"], "left_anti").isEmpty()
+
+
 def test_svd_matches_numpy(spark, data_root):
     c = ClickLog(spark, small(data_root))
     emb = {r["item_id"]: [r[f"prop_svd_{k}"] for k in range(1, 11)] for r in catalogue.item_property_svd(spark, c.catalogue).collect()}
