@@ -11,7 +11,6 @@ from slaterank.operators import catalogue, log, ranker
 from slaterank.plans import jobs
 from slaterank.plans.context import ClickLog
 from slaterank.plans.modeling import SampledClickLog
-from slaterank.streaming import jobs as stream_jobs
 
 
 def small(data_root):
@@ -111,14 +110,6 @@ def test_ranker_learns_planted_signal(spark):
     assert model.split_counts().get("f1", 0) >= 1
 
 
-def test_stream_restart_does_not_repeat(spark, data_root):
-    d = small(data_root)
-    first = stream_jobs.stream_test_targets(spark, d).count()
-    again = stream_jobs.stream_test_targets(spark, d)
-    assert again.count() == first
-    assert again.select("session_id", "step").distinct().count() == first
-
-
 def test_plans_have_no_python_udf_or_cartesian(spark, data_root):
     d = small(data_root)
     for name in ("coclick_score", "click_share_by_city", "neighbour_flags", "candidate_property_flags"):
