@@ -78,11 +78,6 @@ def avg_rank(value: str | Column, group: list[str], descending: bool = True) ->
     return F.when(v.isNotNull(), rank.cast("double"))
 
 
-def first_position(items: Column, item: Column) -> Column:
-    """1-based position of ``item`` in ``items``; 0 if absent, NULL on NULL input."""
-    return F.array_position(items, item)
-
-
 def not_negative(value: Column) -> Column:
     """``value``, or 0 where it is negative; NULL stays NULL."""
     return F.when(value < 0, F.lit(0.0)).otherwise(value)

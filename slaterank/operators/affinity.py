@@ -144,15 +144,6 @@ def click_share(cands: DataFrame, clicks: DataFrame, context: str, name: str) ->
     )
 
 
-def hist_clicks(log: DataFrame) -> DataFrame:
-    """Hist clickouts with a reference."""
-    return log.filter(
-        (F.col("is_y") == 0)
-        & (F.col("action_type") == CLICKOUT)
-        & F.col("reference").isNotNull()
-    )
-
-
 def class_click_share(stats: DataFrame, classes: DataFrame) -> DataFrame:
     """Per clicked item: its clicks / clicks of all items of its (star, rating) class.
 

@@ -26,17 +26,17 @@ def slate_order() -> Window:
     return Window.partitionBy(*SLATE).orderBy("position")
 
 
-def explode_slates(targets: DataFrame) -> DataFrame:
+def explode_slates(targets: DataFrame, keep_bare: bool = False) -> DataFrame:
     """One row per (target, 0-based position) with its impression and price.
 
     Adds ``position``, ``impression``, ``price``, ``n_imps``, ``pos``,
     ``pos_rate`` and the label ``clicked`` (1 if a train target's reference
     equals the impression exactly; always 0 on test). Repeated items in a
-    slate give one row per position.
+    slate give one row per position. With ``keep_bare`` a target without a slate gives one
+    row without a position.
     """
-    exploded = targets.select(
-        "*", F.posexplode("impression_list").alias("position", "impression")
-    )
+    explode = F.posexplode_outer if keep_bare else F.posexplode
+    exploded = targets.select("*", explode("impression_list").alias("position", "impression"))
     position = F.col("position")
     clicked = F.when(
         F.col("is_train") == 1,

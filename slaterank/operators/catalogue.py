@@ -197,11 +197,11 @@ def item_property_svd(
     return catalogue.select("item_id").join(proj, "item_id", "left").withColumns(zeros)
 
 
-def property_values(catalogue: DataFrame, properties: list[str]) -> DataFrame:
-    """Long table (item_id, property, value) restricted to ``properties``."""
-    matrix = property_matrix(catalogue)
-    return matrix.filter(F.col("property").isin(*properties)).select(
-        "item_id", "property", F.col("cnt").alias("value")
+def property_counts(catalogue: DataFrame, properties: list[str]) -> DataFrame:
+    """(impression, counts): a map from each of ``properties`` that an item has to its count."""
+    matrix = property_matrix(catalogue).filter(F.col("property").isin(*properties))
+    return matrix.groupBy(item_key("item_id").alias("impression")).agg(
+        F.map_from_entries(F.collect_list(F.struct("property", "cnt"))).alias("counts")
     )
 
 

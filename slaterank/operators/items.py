@@ -263,18 +263,3 @@ def click_sessions(si: DataFrame) -> DataFrame:
         .groupBy("reference")
         .agg(F.count(F.lit(1)).alias("sessions"))
     )
-
-
-def click_sessions_sketch(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct clicking sessions per reference.
-
-    For logs that are not partitioned by session, where an exact distinct
-    count would shuffle every (reference, session) pair. The relative standard
-    deviation is ``rsd``.
-    """
-    clicks = log.filter(
-        (F.col("action_type") == CLICKOUT) & F.col("reference").isNotNull()
-    )
-    return clicks.groupBy("reference").agg(
-        F.approx_count_distinct("session_id", rsd).cast("bigint").alias("sessions")
-    )

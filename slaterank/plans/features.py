@@ -1,22 +1,22 @@
 """The wide feature table: one row per (target, displayed item) with every
 feature and the click label.
 
-Order of work, chosen to keep the wide candidate table from being shuffled
-more than needed:
-
-1. Target-level features come from one pass of session windows over the log
-   and ride on the target rows into the explode.
-2. Slate windows that need only the target's own columns run straight after
-   the explode, on the session partitioning the explode inherited.
-3. Pre-aggregated summaries are joined once each: the (session, item) table,
-   one item profile holding every per-item statistic, the three context
-   click tables, the transition table and the co-click scores.
-4. The remaining slate windows (ranks, z-scores, neighbour flags) run last,
-   all keyed by the target.
-
-The annotated log is checkpointed to the session's checkpoint folder first:
-it feeds the targets, the per-item summaries and the transitions, and a
-checkpoint both cuts the plan and lets lost tasks restart from stored data.
+Order of work, chosen to keep wide rows from being shuffled:
+
+1. Target-level features come from one pass of session windows over the log and stay in a
+   table of one row per target.
+2. The slates are exploded with only those columns of the target that later steps need.
+   Slate windows that need nothing else run straight after the explode, on the session
+   partitioning that it inherited.
+3. Pre-aggregated summaries are joined once each, small ones first: the (session, item)
+   table, the three context click tables, the transition table and the co-click scores. The
+   item profile, which holds every per-item statistic, comes last.
+4. The remaining slate windows (ranks, z-scores, neighbour flags) share one shuffle by
+   target, and the target-level features join on the same key. This is the only shuffle of
+   rows that carry the item profile.
+
+With ``checkpoint`` set on the log, the annotated log and the target table are stored first:
+they feed several branches, and stored tables cut the plan and let lost tasks restart.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from slaterank.operators import items as item_ops
 from slaterank.operators import sessions as sess_ops
 from slaterank.operators.log import category_frequencies, country_name
 from slaterank.plans.context import ClickLog
+from slaterank.session import stored
 
 KEY = ["session_id", "step", "position"]
 ID_COLUMNS = ["session_id", "step", "position", "impression", "user_id", "is_train", "split", "timestamp"]
@@ -47,6 +48,13 @@ TARGET_FEATURES = (
     + ["couted_price_mean", "city_prob", "platform_prob", "country_name_prob"]
 )
 
+# What the steps after the explode read from a target besides its slate.
+TARGET_INPUTS = [
+    "session_id", "step", "is_train", "timestamp", "reference", "impression_list", "price_list",
+    "city", "platform", "tsh24", "last_reference", "last_last_reference", "last_timestamp",
+    "couted_price_mean", "co_pos_min", "co_pos_mean", "co_pos_max", "numeric_refs", "cnt",
+]
+
 CANDIDATE_FEATURES = (
     ["pos_rate", "n_imps", "price", "price_norm", "price_norm_rank", "discount_rate"]
     + ["co_pos_min", "co_pos_mean", "co_pos_max"]
@@ -70,7 +78,7 @@ CANDIDATE_FEATURES = (
 )
 
 
-def item_profile(c: ClickLog, properties: list[str]) -> DataFrame:
+def item_profile(c: ClickLog, properties: list[str], candidates: DataFrame) -> DataFrame:
     """Every per-item statistic in one item-keyed table.
 
     Built by joining item-sized tables with each other (cheap), so the
@@ -106,7 +114,7 @@ def item_profile(c: ClickLog, properties: list[str]) -> DataFrame:
     props = cat_ops.property_columns(c.catalogue, properties).withColumn(
         "item", cat_ops.item_key("item_id")
     ).drop("item_id")
-    price_means = cand_ops.item_price_means(c.candidates)
+    price_means = cand_ops.item_price_means(candidates)
     profile = (
         price_means.join(scores, "item", "full")
         .join(core, "item", "full")
@@ -133,10 +141,14 @@ def build_feature_matrix(c: ClickLog, min_coverage: float = 0.2) -> DataFrame:
         targets = targets.join(f, attr, "left")
     t0 = c.t0
     targets = targets.withColumn("tsh24", sess_ops.time_bucket(t0))
+    columns = dict.fromkeys([*TARGET_INPUTS, "user_id", "split", *TARGET_FEATURES])
+    targets = targets.select(*columns)
+    if c.checkpoint:
+        targets = stored(targets, "targets")
 
     # 2. Explode and the slate features that need only the target row.
-    cands = cand_ops.explode_slates(targets)
-    cands = cand_ops.slate_price_features(cands)
+    slates = cand_ops.explode_slates(targets.select(*TARGET_INPUTS))
+    cands = cand_ops.slate_price_features(slates).drop("impression_list", "price_list")
     pos = F.col("pos")
     mean = F.col("couted_price_mean")
     cands = cands.withColumns(
@@ -158,7 +170,13 @@ def build_feature_matrix(c: ClickLog, min_coverage: float = 0.2) -> DataFrame:
 
     # 3. Joins with pre-aggregated summaries.
     cands = aff.attach_session_items(cands, c.session_items)
-    profile = item_profile(c, properties)
+    clicks = c.hist_clicks.withColumn("tsh24", sess_ops.time_bucket(t0))
+    cands = aff.click_share(cands, clicks, "city", "ctrbycity")
+    cands = aff.click_share(cands, clicks, "platform", "ctrbyplatform")
+    cands = aff.click_share(cands, clicks, "tsh24", "ctrbytsh24").drop("ctrbytsh24_rank")
+    cands = aff.transition_score(cands, c.transition_likelihood)
+    cands = aff.coclick_score(cands, c.session_items, c.coclick_edges)
+    profile = item_profile(c, properties, slates)
     cands = cands.join(profile, "impression", "left")
     fills = {
         "impression_score": 0.0, "ctrbyitem": 0.0, "ctrbyprops": 0.0,
@@ -169,12 +187,6 @@ def build_feature_matrix(c: ClickLog, min_coverage: float = 0.2) -> DataFrame:
     }
     cands = cands.withColumns({k: F.coalesce(F.col(k), F.lit(v)) for k, v in fills.items()})
     cands = cands.withColumn("discount_rate", F.try_divide(F.col("price").cast("double"), F.col("item_price_mean")))
-    clicks = c.hist_clicks.withColumn("tsh24", sess_ops.time_bucket(t0))
-    cands = aff.click_share(cands, clicks, "city", "ctrbycity")
-    cands = aff.click_share(cands, clicks, "platform", "ctrbyplatform")
-    cands = aff.click_share(cands, clicks, "tsh24", "ctrbytsh24").drop("ctrbytsh24_rank")
-    cands = aff.transition_score(cands, c.transition_likelihood)
-    cands = aff.coclick_score(cands, c.session_items, c.coclick_edges)
 
     # 4. Remaining slate windows.
     cands = cand_ops.neighbour_flags(cands, "clickouted")
@@ -182,6 +194,8 @@ def build_feature_matrix(c: ClickLog, min_coverage: float = 0.2) -> DataFrame:
     cands = cands.withColumns(cand_ops.slate_zscore("cocntall", "cocntall"))
     cands = aff.rank_columns(cands, [f"{k}_at_rate" for k, _ in item_ops.ITEM_ACTION_CODES])
 
+    own = [*cand_ops.SLATE, *(name for name in columns if name not in cands.columns)]
+    cands = cands.join(targets.select(*own), cand_ops.SLATE)
     features = TARGET_FEATURES + CANDIDATE_FEATURES + prop_cols
     return cands.select(
         *ID_COLUMNS,

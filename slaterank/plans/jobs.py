@@ -192,17 +192,12 @@ def candidate_property_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long table: each candidate x selected property, with its count (0 if none)."""
     c = ClickLog(spark, data_dir)
     props = cat_ops.selected_properties(c.catalogue)
-    values = cat_ops.property_values(c.catalogue, props).withColumn(
-        "impression", cat_ops.item_key("item_id")
-    )
-    # The vocabulary is a short list fixed before the job runs, so each
-    # candidate is expanded in place, without a join.
-    vocab = F.array(*[F.lit(p) for p in props])
-    long = c.candidates.select(*CAND_KEY, "impression", F.explode(vocab).alias("property"))
-    j = long.join(values.select("impression", "property", "value"), ["impression", "property"], "left")
-    return j.select(
-        *CAND_KEY, "property", F.coalesce(F.col("value"), F.lit(0)).cast("int").alias("value")
-    )
+    counts = cat_ops.property_counts(c.catalogue, props)
+    cands = c.candidates.select(*CAND_KEY, "impression").join(counts, "impression", "left")
+    # Expanded after the join, so that candidates are shuffled and not their properties.
+    long = cands.select(*CAND_KEY, "counts", F.explode(F.lit(props)).alias("property"))
+    value = F.coalesce(F.try_element_at("counts", F.col("property")), F.lit(0))
+    return long.select(*CAND_KEY, "property", value.cast("int").alias("value"))
 
 
 # Candidates -------------------------------------------------------------
@@ -290,8 +285,8 @@ def click_position_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _session_joined(c: ClickLog) -> DataFrame:
-    return aff.attach_session_items(c.candidates, c.session_items)
+def _session_joined(c: ClickLog, cands: DataFrame | None = None) -> DataFrame:
+    return aff.attach_session_items(c.candidates if cands is None else cands, c.session_items)
 
 
 def clicked_in_session(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -473,46 +468,40 @@ def item_click_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 # Heuristic scoring, metrics and export ------------------------------------
 
 
-def heuristic_scores(c: ClickLog) -> DataFrame:
-    """Candidates scored s = 2 * is_last + clickouted (a fixed baseline)."""
-    df = _session_joined(c).withColumn(
+def heuristic_scores(c: ClickLog, is_train: int, keep_bare: bool = False) -> DataFrame:
+    """Candidates of one log scored s = 2 * is_last + clickouted (a fixed baseline).
+
+    With ``keep_bare`` targets without a slate have one row, without a position.
+    """
+    targets = c.targets.filter(F.col("is_train") == is_train)
+    df = _session_joined(c, cand_ops.explode_slates(targets, keep_bare)).withColumn(
         "is_last", (F.col("impression") == F.col("last_reference")).cast("int")
     )
     return df.withColumn("s", (2 * F.col("is_last") + F.col("clickouted")).cast("int"))
 
 
-def scored_targets(c: ClickLog, is_train: int) -> DataFrame:
-    """The scored candidates of one log, and one row without a position for each
-    target that has no slate, so that no target is lost."""
-    bare = c.targets.filter(F.col("impression_list").isNull())
-    every = heuristic_scores(c).unionByName(
-        bare.select(*TARGET_KEY, "user_id", "split", "is_train"), allowMissingColumns=True
-    )
-    return every.filter(F.col("is_train") == is_train)
-
-
 def mean_reciprocal_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     c = ClickLog(spark, data_dir)
-    scored = scored_targets(c, 1)
+    scored = heuristic_scores(c, 1, keep_bare=True)
     return metric_ops.mean_reciprocal_rank(scored, "s").select("split", "targets", "mrr")
 
 
 def ndcg_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
     c = ClickLog(spark, data_dir)
-    scored = scored_targets(c, 1)
+    scored = heuristic_scores(c, 1, keep_bare=True)
     return metric_ops.ndcg_at_k(scored, (1, 3, 5), "s").select("split", "k", "targets", "ndcg")
 
 
 def global_score_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     c = ClickLog(spark, data_dir)
-    scored = heuristic_scores(c).filter(F.col("is_train") == 0).select(*CAND_KEY, "s")
+    scored = heuristic_scores(c, 0).select(*CAND_KEY, "s")
     scored = stored(scored, "scored-candidates")
     return metric_ops.global_average_rank(scored, "s").select(*CAND_KEY, "s", "score_rank")
 
 
 def recommendation_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     c = ClickLog(spark, data_dir)
-    scored = scored_targets(c, 0)
+    scored = heuristic_scores(c, 0, keep_bare=True)
     return export_ops.recommendation_lists(scored, "s").select(
         *TARGET_KEY, "user_id", "item_recommendations"
     )
@@ -524,7 +513,7 @@ def fill_submission(spark: SparkSession, data_dir: str, path: str | None = None)
     Returns the written answer, read back.
     """
     c = ClickLog(spark, data_dir)
-    scored = heuristic_scores(c).filter(F.col("is_train") == 0)
+    scored = heuristic_scores(c, 0)
     lists = export_ops.recommendation_lists(scored, "s")
     answer = export_ops.fill_submission(c.template, lists)
     path = path or output_path(spark, "submission_heuristic", data_dir)

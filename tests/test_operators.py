@@ -1,14 +1,14 @@
 """Sampling, SVD, lambda gradients, the ranker, streaming restarts and plan shape."""
 
 import os
-import tempfile
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from slaterank.operators import catalogue, log, ranker
-from slaterank.plans import jobs
+from slaterank.plans import jobs, modeling
 from slaterank.plans.context import ClickLog
 from slaterank.plans.modeling import SampledClickLog
 
@@ -116,3 +116,10 @@ def test_plans_have_no_python_udf_or_cartesian(spark, data_root):
         plan = getattr(jobs, name)(spark, d)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_wide_rows_are_shuffled_at_most_twice(spark, data_root):
+    df = modeling.build_feature_matrix_job(spark, small(data_root))
+    plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    widths = [int(n) for n in re.findall(r"\) Exchange\nInput \[(\d+)\]", plan)]
+    assert len(widths) > 10 and sum(n > 100 for n in widths) <= 2
