@@ -108,6 +108,12 @@ def test_ranker_learns_planted_signal(spark):
     ).first()["mrr"]
     assert mrr > 0.95 > display
     assert model.split_counts().get("f1", 0) >= 1
+    one_by_one = F.lit(0.0)
+    for i, tree in enumerate(model.trees):
+        scored = tree.setPredictionCol(f"tree_{i}").transform(scored)
+        one_by_one += model.learning_rate * F.col(f"tree_{i}")
+        tree.setPredictionCol("prediction")
+    assert scored.where(F.abs(one_by_one - F.col("score")) > 1e-9).isEmpty()
 
 
 def test_plans_have_no_python_udf_or_cartesian(spark, data_root):
