@@ -38,7 +38,8 @@ _between = re.compile(r"[\W\d_]+")
 def subword_counts(text: str | None) -> np.ndarray | None:
     """How many subwords of ``text`` fall in each bucket; None without letters."""
     letters = _between.sub(" ", (text or "").lower()).strip()
-    if not letters:
+    # Signs such as ½ are neither digits here nor letters.
+    if not any(map(str.isalpha, letters)):
         return None
     codes = np.frombuffer(f" {letters} ".encode("utf-32-le"), "<u4")
     counts = np.zeros(BUCKETS, "i8")
@@ -171,15 +172,14 @@ def predict_language(spark: SparkSession, model: LanguageModel | None, text: Col
     return predict(text)
 
 
-def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of each document, learned from two thirds of them."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+def predict_documents(docs: DataFrame) -> DataFrame:
+    """The language of each document, learned from two thirds of those with a ``lang``."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     model = fit_languages(docs.where(~held_out))
     return docs.select(
         "doc_id",
         held_out.alias("held_out"),
-        predict_language(spark, model, F.col("text")).alias("found"),
+        predict_language(docs.sparkSession, model, F.col("text")).alias("found"),
     ).select(
         "doc_id",
         "held_out",
@@ -187,3 +187,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "found.score",
         "found.accepted",
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document of a folder."""
+    return predict_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))

@@ -4,7 +4,9 @@ A corpus is mixed by giving each source a share of all words. Words are summed
 per source, each source's target follows from its weight and a ceiling on
 repetition, and each document is emitted floor(rate) times, plus once more with
 a probability equal to the fraction that is left. That last copy is decided by a
-seeded hash of the document, so a rerun takes the same copies.
+seeded hash of the document, so a rerun takes the same copies. Chance can take a source
+of few or very long documents far from its target, so each source uses the seed out of
+``SEEDS`` whose draws come nearest.
 
 Defined cases: a NULL text has size 0; NULL is a source of its own and comes
 last; a source without words has target 0 and emits nothing; rows that repeat
@@ -23,6 +25,7 @@ from slaterank.session import stored
 
 MAX_REPEATS = 3
 WEIGHT_CYCLE = 3
+SEEDS = 32
 
 
 def source_targets(
@@ -41,9 +44,15 @@ def source_targets(
     first, so the common level follows from running sums. The windows without a
     key run over this table of sources only.
     """
-    sizes = docs.groupBy(F.col(source).alias("source")).agg(
-        F.sum(word_count(F.col(text))).alias("source_size")
-    )
+    rows = docs.select(F.col(source).alias("source"), word_count(F.col(text)).alias("size"))
+    return _targets(rows, weight_cycle, max_repeats)
+
+
+def _targets(
+    rows: DataFrame, weight_cycle: int = WEIGHT_CYCLE, max_repeats: int = MAX_REPEATS
+) -> DataFrame:
+    """``source_targets`` from the source and size of each document."""
+    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     by_name = W.orderBy(F.col("source").asc_nulls_last())
     by_room = W.orderBy("room", F.col("source").asc_nulls_last())
     everywhere = W.partitionBy()
@@ -76,12 +85,27 @@ def source_targets(
     )
 
 
-def copies(rate: Column, doc_id: Column, text: Column, seed: int) -> Column:
+def copies(rate: Column, key: Column, seed: Column) -> Column:
     """floor(rate), plus one with a probability of the fraction."""
-    draw = F.pmod(F.xxhash64(F.lit(seed), doc_id, text), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    draw = F.pmod(F.xxhash64(seed, key), F.lit(1 << 30)) / F.lit(float(1 << 30))
     return (F.floor(rate) + F.when(draw < rate - F.floor(rate), 1).otherwise(0)).cast("long")
 
 
+def _with_seeds(targets: DataFrame, rows: DataFrame, seed: int) -> DataFrame:
+    """``targets`` with the seed under which each source takes words nearest its target.
+
+    Every document adds its size to one sum for each seed, before anything is shuffled.
+    """
+    own = targets.select(F.col("source").alias("of"), "target", "rate")
+    seeds = F.explode(F.sequence(F.lit(seed), F.lit(seed + SEEDS - 1))).alias("seed")
+    drawn = rows.join(own, F.col("source").eqNullSafe(F.col("of"))).select("*", seeds)
+    taken = F.sum(F.col("size") * copies(F.col("rate"), F.col("key"), F.col("seed")))
+    sums = drawn.groupBy("of", "seed").agg(F.abs(taken - F.first("target")).alias("off"))
+    best = sums.groupBy("of").agg(F.min(F.struct("off", "seed")).alias("best"))
+    joined = targets.join(best, F.col("source").eqNullSafe(F.col("of")))
+    return joined.select(*targets.columns, F.col("best.seed").alias("seed"))
+
+
 def mix(
     docs: DataFrame,
     doc_id: str = "doc_id",
@@ -92,25 +116,32 @@ def mix(
 ) -> DataFrame:
     """``docs`` with ``source_size``, ``target``, ``rate`` and ``copies`` to emit.
 
-    The table of sources is stored first: with its size known, the planner sends
-    it to all tasks if it is small, and the documents stay where they are.
+    Texts are read once for their sizes and draws. The table of sources is stored: with its
+    size known, the planner sends it to all tasks if it is small, and the documents stay
+    where they are.
     """
-    targets = stored(source_targets(docs, source, text, **options), "source-targets")
+    key = F.xxhash64(doc_id, text)
+    size = word_count(F.col(text))
+    rows = docs.select(F.col(source).alias("source"), size.alias("size"), key.alias("key"))
+    rows = stored(rows, "document-sizes")
+    targets = stored(_targets(rows, **options), "source-targets")
+    targets = stored(_with_seeds(targets, rows, seed), "source-seeds")
     own = targets.select(F.col("source").alias("mix_key"), F.struct("*").alias("mix_source"))
-    rows = docs.select(F.struct("*").alias("doc"))
-    joined = rows.join(own, F.col(f"doc.`{source}`").eqNullSafe(F.col("mix_key")))
-    outputs = {c: F.col(f"mix_source.{c}") for c in ("source_size", "target", "rate")}
-    outputs["copies"] = copies(
-        outputs["rate"], F.col(f"doc.`{doc_id}`"), F.col(f"doc.`{text}`"), seed
+    joined = docs.select(F.struct("*").alias("doc"), key.alias("mix_draw")).join(
+        own, F.col(f"doc.`{source}`").eqNullSafe(F.col("mix_key"))
     )
-    kept = [F.col(f"doc.`{c}`") for c in docs.columns if c not in outputs]
+    outputs = {c: F.col(f"mix_source.{c}") for c in ("source_size", "target", "rate")}
+    outputs["copies"] = copies(outputs["rate"], F.col("mix_draw"), F.col("mix_source.seed"))
+    kept = [F.col(f"doc.`{c}`").alias(c) for c in docs.columns if c not in outputs]
     return joined.select(*kept, *[c.alias(name) for name, c in outputs.items()])
 
 
-def emit(mixed: DataFrame, columns: list[str]) -> DataFrame:
-    """Each document of ``mix`` as often as its ``copies`` say."""
+def emit(docs: DataFrame) -> DataFrame:
+    """Each of ``docs`` as often as the mix takes it, with its own columns only."""
+    mixed = mix(docs.select(F.struct("*").alias("input"), "doc_id", "source", "text"))
     times = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
-    return mixed.select(*columns, times.alias("mix_copy")).select(*columns)
+    columns = [F.col(f"input.`{c}`").alias(c) for c in docs.columns]
+    return mixed.select("input", times.alias("taken")).select(*columns)
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -174,13 +174,18 @@ def judge(measured: DataFrame, host: str = "source") -> DataFrame:
 
 
 def keep_good(docs: DataFrame, host: str = "source") -> DataFrame:
-    """The documents that pass; each text is measured once."""
-    measured = stored(measure(docs), "measured", compression="zstd")
-    return judge(measured, host).where("kept").select(*docs.columns)
+    """The documents that pass, with their own columns only; each text is measured once."""
+    rows = docs.select(F.struct("*").alias("input"), F.col(f"`{host}`").alias("host"), "text")
+    measured = stored(measure(rows).drop("text"), "measured", compression="zstd")
+    columns = [F.col(f"input.`{c}`").alias(c) for c in docs.columns]
+    return judge(measured, "host").where("kept").select(*columns)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule figures and verdict of each document, with its source as the host."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     measured = measure(docs.select("doc_id", "source", "text")).drop("text")
-    return judge(stored(measured, "measured"))
+    figures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judge(stored(measured, "measured")).select(
+        "doc_id", *figures, "base_failed", "kept", "source", "host_rate"
+    )

@@ -66,3 +66,13 @@ def test_bad_host_is_rejected_and_missing_host_is_not(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert quality.judge(quality.measure(docs)).where(F.col("kept")).count() == 0
+
+
+def test_columns_of_any_name_survive(spark):
+    good = " ".join(f"w{i}" for i in range(60))
+    names = ["n_words", "verdict", "kept", "host_rate", "host", "input", "a.b"]
+    schema = "doc_id long, text string, source string, " + ", ".join(f"`{n}` string" for n in names)
+    docs = spark.createDataFrame([(1, good, "h", *names), (2, "bad", "h", *names)], schema)
+    kept = quality.keep_good(docs)
+    assert kept.columns == docs.columns
+    assert [tuple(r) for r in kept.collect()] == [(1, good, "h", *names)]

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from slaterank.llm import chat, decontaminate, markov, mixing, simhash, tokens, url_filter
+from slaterank.llm import chat, decontaminate, language, markov, mixing, simhash, tokens, url_filter
 
 DOCS = "doc_id long, text string, source string"
 
@@ -77,6 +77,53 @@ def test_targets_share_all_words(docs):
     assert max(r.copies for r in mixing.mix(docs).collect()) <= 3
 
 
+def test_taken_words_come_near_the_targets(spark):
+    """Few documents of very different lengths, made up, where one draw alone misses by far."""
+    rng = random.Random(8)
+    names = ["rate", "copies", "target", "input", "a.b"]
+    rows = [
+        (i, " ".join(made_up_words(rng, int(rng.paretovariate(1)) * 20 % 3000)), f"s{i % 9}", *names)
+        for i in range(270)
+    ]
+    rows += [(None, None, None, *names), rows[0], rows[0]]
+    schema = "doc_id long, text string, source string, " + ", ".join(f"`{n}` string" for n in names)
+    docs = spark.createDataFrame(rows, schema)
+    narrow = docs.select("doc_id", "text", "source")
+    mixed = mixing.mix(narrow).withColumn("taken", F.size(F.split("text", " ")) * F.col("copies"))
+    sums = mixed.groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target"))
+    for r in sums.where("target > 0").collect():
+        assert abs(r.taken - r.target) <= 0.1 * r.target
+    again = mixing.mix(narrow).select("doc_id", "copies").collect()
+    assert sorted(map(str, again)) == sorted(map(str, mixed.select("doc_id", "copies").collect()))
+    emitted = mixing.emit(docs)
+    assert emitted.columns == docs.columns
+    assert emitted.count() == mixed.agg(F.sum("copies")).first()[0]
+    assert {tuple(r)[3:] for r in emitted.collect()} == {tuple(names)}
+    assert mixing.emit(docs.limit(0)).count() == 0
+
+
+def test_language_of_held_out_texts(spark):
+    """Invented languages, told apart by their endings; some texts have no letters at all."""
+    rng = random.Random(9)
+    ends = {"aa": ["ung", "heit", "end"], "bb": ["tion", "eau", "aux"], "cc": ["ado", "illa", "ez"]}
+    rows = []
+    for i in range(600):
+        name = rng.choice(list(ends))
+        text = " ".join(rng.choice("bcdfgl") + rng.choice(ends[name]) for _ in range(rng.randrange(5, 80)))
+        rows.append((i, text, name, "x"))
+    rows += [(600 + i, t, None, "x") for i, t in enumerate([None, "", "12 ½ ²", "①② _ -", "!?"])]
+    rows.append((700, rows[0][1] * 3000, None, "x"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, `a.b` string")
+    found = language.predict_documents(docs).collect()
+    assert len(found) == len(rows)
+    right = [r.lang_pred == rows[r.doc_id][2] for r in found if r.held_out and r.doc_id < 600]
+    assert len(right) > 150 and np.mean(right) > 0.97
+    by_id = {r.doc_id: r for r in found}
+    assert {by_id[600 + i].lang_pred for i in range(5)} == {"und"}
+    assert by_id[700].lang_pred == rows[0][2]
+    assert all(0 <= r.score <= 1 for r in found)
+
+
 def test_edited_test_items_are_found(spark):
     rng = random.Random(3)
     item, other = made_up_words(rng, 40), made_up_words(rng, 500)
