@@ -22,12 +22,16 @@ manifest without rows. Columns other than id and text are not read.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import uuid
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,12 +45,31 @@ MANIFEST = "shard int, documents long, tokens long, width int, file string"
 _loaded: dict[int, WordEncoder] = {}
 
 
+# The character that stands for each byte in the vocabulary: its own if it is a visible one of
+# Latin-1, else the next free one from 256 on.
+_visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_hidden = [byte for byte in range(256) if byte not in _visible]
+_signs = {byte: byte for byte in _visible} | {byte: 256 + i for i, byte in enumerate(_hidden)}
+
+
+def piece_pattern(tokenizer_json: str) -> str | None:
+    """How a tokenizer cuts words up, if it lowers them and does nothing else to Latin-1 text."""
+    config = json.loads(tokenizer_json)
+    steps = [s["type"] for s in (config["normalizer"] or {}).get("normalizers", [])]
+    cuts = (config["pre_tokenizer"] or {}).get("pretokenizers", [])
+    if steps != ["NFC", "Replace", "Lowercase"] or [c["type"] for c in cuts] != ["Split", "ByteLevel"]:
+        return None
+    kept = cuts[0]["behavior"] == "Removed" and cuts[0]["invert"]
+    plain = not cuts[1]["add_prefix_space"] and not cuts[1]["use_regex"]
+    return cuts[0]["pattern"].get("Regex") if kept and plain else None
+
+
 class WordEncoder:
     """Encodes texts word by word, remembering the ids of words seen before.
 
-    This holds for tokenizers that drop white space and never join across it. New
-    words are encoded many at a time and told apart by the place of each token.
-    ``most`` bounds the words remembered.
+    This holds for tokenizers that drop white space and never join across it. New words of
+    Latin-1 go straight to the tokenizer's merges if it allows that (``piece_pattern``); all
+    others pass through the whole tokenizer. ``most`` bounds the words remembered.
     """
 
     def __init__(self, tokenizer_json: str, most: int = 800_000):
@@ -56,32 +79,41 @@ class WordEncoder:
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.most = most
         self.known: dict[bytes, bytes] = {}
-
-    def _learn(self, new: list[bytes]) -> None:
-        for at in range(0, len(new), 2000):
-            group = [w.decode() for w in new[at : at + 2000]]
-            found = self.tokenizer.encode(" ".join(group), add_special_tokens=False)
-            raw = np.array(found.ids, f"<u{self.width}").tobytes()
-            places = np.fromiter((start for start, _ in found.offsets), "i8", len(found.ids))
-            ends = np.cumsum([len(w) + 1 for w in group])
-            cuts = [0, *(np.searchsorted(places, ends) * self.width).tolist()]
-            pieces = map(raw.__getitem__, map(slice, cuts, cuts[1:]))
-            self.known.update(zip(new[at : at + 2000], pieces, strict=True))
+        pattern = piece_pattern(tokenizer_json)
+        self.pieces = regex.compile(pattern).findall if pattern else None
+        self.merges = self.tokenizer.model.tokenize
+        # Other scripts, and the first sign of each of the tokenizer's control strings.
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        control = "".join(re.escape(token.content[0]) for token in added)
+        self.odd = re.compile(f"[^\\x00-\\xff]|[{control}]" if control else "[^\\x00-\\xff]").search
+
+    def _ids(self, word: str) -> list[int]:
+        if not self.pieces or self.odd(word):
+            return self.tokenizer.encode(word, add_special_tokens=False).ids
+        word = word.lower()
+        if word.isalpha() and word.isascii():
+            return [token.id for token in self.merges(word)]
+        signs = [piece.encode().decode("latin-1").translate(_signs) for piece in self.pieces(word)]
+        return [token.id for piece in signs for token in self.merges(piece)]
+
+    def _learn(self, new: set[bytes]) -> None:
+        kind = "H" if self.width == 2 else "I"
+        self.known.update((word, array(kind, self._ids(word.decode())).tobytes()) for word in new)
 
     def encode(self, texts: list[bytes | None], end_id: int) -> list[bytes]:
         """The ids of each text and ``end_id``, as bytes."""
         end = np.array([end_id], f"<u{self.width}").tobytes()
         if len(self.known) > self.most:
             self.known.clear()
-        split = [(t or b"").split() for t in texts]
-        found = [list(map(self.known.get, w)) for w in split]
-        new = {w for ws, ids in zip(split, found) for w, i in zip(ws, ids) if i is None}
-        self._learn(list(new))
-        known = self.known
-        return [
-            b"".join([known[w] if i is None else i for w, i in zip(ws, ids)]) + end
-            for ws, ids in zip(split, found)
-        ]
+        return [self._encode((text or b"").split()) + end for text in texts]
+
+    def _encode(self, words: list[bytes]) -> bytes:
+        try:
+            return b"".join(map(self.known.get, words))
+        except TypeError:
+            # A word is new.
+            self._learn({word for word in words if word not in self.known})
+            return b"".join(map(self.known.get, words))
 
 
 def _encoder(tokenizer_json: str) -> WordEncoder:
