@@ -26,23 +26,26 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import os
 import re
 from array import array
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # How the vocabulary's texts are split: English endings, letters, digits, other signs, space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MOST_STATES = 60_000
-MOST_WORDS = 250_000
+MOST_STATES = 150_000
+MOST_WORDS = 150_000
 LONG_WORD = 40
-_loaded: dict[tuple, Encoder | Decoder] = {}
+ROWS = 500
+_loaded: dict[int, tuple[Callable, Callable]] = {}
 
 
 class _State(dict):
@@ -176,6 +179,8 @@ class Encoder:
         self.transducer = Transducer(ranks)
         # Ids of what stands between two single spaces, and of the space before it.
         self.known: dict[str, bytes] = {}
+        # Those known before ``known`` was last full. Words in use move back from there.
+        self.older: dict[str, bytes] = {}
         self.split = regex.compile(SPLIT).findall
         # Pieces never reach across a single space between other signs.
         self.cut = re.compile(r" (?<=\S )(?=\S)").split
@@ -185,6 +190,7 @@ class Encoder:
         machine = self.transducer
         if len(machine.states) > MOST_STATES:
             machine.clear()
+            gc.collect()
         ids = array("i")
         for piece in self.split(text):
             ids.extend(machine.encode(piece.encode()))
@@ -193,7 +199,7 @@ class Encoder:
     def encode(self, text: str | None) -> bytes:
         """Token ids as 32-bit integers."""
         if len(self.known) > MOST_WORDS:
-            self.known.clear()
+            self.known, self.older = {}, self.known
         first, *words = (text or "").split(" ")
         found = list(map(self.known.get, words))
         try:
@@ -206,7 +212,7 @@ class Encoder:
     def _learn(self, word: str) -> bytes:
         ids = self.known.get(word)
         if ids is None:
-            ids = self._read(f" {word}")
+            ids = self.older.get(word) or self._read(f" {word}")
             if len(word) < LONG_WORD:
                 self.known[word] = ids
         return ids
@@ -246,12 +252,12 @@ class Decoder:
         return "".join(out)
 
 
-def _loaded_as(kind: type, ranks: dict[bytes, int]) -> Encoder | Decoder:
-    """One encoder or decoder for each Python worker."""
-    key = kind, hash(frozenset(ranks.items()))
+def _loaded_for(ranks: dict[bytes, int]) -> tuple[Callable, Callable]:
+    """An encoder and a decoder for each Python worker."""
+    key = hash(frozenset(ranks.items()))
     if key not in _loaded:
         _loaded.clear()
-        _loaded[key] = kind(ranks)
+        _loaded[key] = Encoder(ranks).encode, Decoder(ranks)
     return _loaded[key]
 
 
@@ -261,48 +267,45 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
 
 
-class BytePairs:
-    """Column functions that encode and decode by the ranks in ``path``."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.ranks = spark.sparkContext.broadcast(read_ranks(path))
-
-    def encode(self, text: Column) -> Column:
-        """Token ids of ``text`` as an array of integers."""
-        ranks = self.ranks
-
-        @F.arrow_udf("array<int>")
-        def encoded(texts: pa.Array) -> pa.Array:
-            encode = _loaded_as(Encoder, ranks.value).encode
-            rows = [encode(text.as_py()) for text in texts]
-            ends = np.cumsum([0, *(len(row) // 4 for row in rows)], dtype="i4")
-            ids = pa.array(np.frombuffer(b"".join(rows), "i4"))
-            return pa.ListArray.from_arrays(pa.array(ends), ids)
-
-        # Else the planner may encode a text once for each use of its ids.
-        return encoded.asNondeterministic()(text)
-
-    def decode(self, ids: Column) -> Column:
-        """The text of an array of token ids."""
-        ranks = self.ranks
-
-        @F.arrow_udf("string")
-        def decoded(lists: pa.Array) -> pa.Array:
-            decode = _loaded_as(Decoder, ranks.value)
-            rows = (row.values for row in lists)
-            return pa.array([None if r is None else decode(r.to_numpy().tolist()) for r in rows], pa.string())
-
-        return decoded(ids)
-
-
 def encode_round_trip(docs: DataFrame, ranks_file: str) -> DataFrame:
     """``docs`` with ``ids``, the token ids of ``text``, and ``decoded``, the text of those ids.
 
-    Input columns of these names are replaced.
+    Input columns of these names are replaced. Rows pass in small batches, so few long texts
+    are held at a time.
     """
-    pairs = BytePairs(docs.sparkSession, ranks_file)
-    encoded = docs.withColumn("ids", pairs.encode(F.col("text")))
-    return encoded.withColumn("decoded", pairs.decode(F.col("ids")))
+    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
+    # As one column, input columns may have any names.
+    whole = docs.select(F.struct("*").alias("row"))
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, decode = _loaded_for(ranks.value)
+        # Only states make cycles, and those are collected when they are dropped. Until then
+        # the collector would walk all of them again and again.
+        gc.disable()
+        for batch in (b.slice(at, ROWS) for b in batches for at in range(0, b.num_rows, ROWS)):
+            rows = [np.frombuffer(encode(text.as_py()), "i4") for text in batch["row"].field("text")]
+            ends = pa.array(np.cumsum([0, *map(len, rows)], dtype="i4"))
+            ids = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(rows)))
+            texts = pa.array([decode(row.tolist()) for row in rows], pa.string())
+            yield pa.RecordBatch.from_arrays([batch["row"], ids, texts], ["row", "ids", "decoded"])
+        gc.enable()
+
+    schema = T.StructType([*whole.schema.fields])
+    schema.add("ids", T.ArrayType(T.IntegerType())).add("decoded", T.StringType())
+    columns = [F.col(f"row.`{c}`").alias(c) for c in docs.columns if c not in ("ids", "decoded")]
+    return whole.mapInArrow(code, schema).select(*columns, "ids", "decoded")
+
+
+def decode_ids(lists: DataFrame, ranks_file: str) -> DataFrame:
+    """``lists`` with ``decoded``, the text of its column ``ids``."""
+    ranks = lists.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
+
+    @F.arrow_udf("string")
+    def decoded(ids: pa.Array) -> pa.Array:
+        _, decode = _loaded_for(ranks.value)
+        return pa.array([None if row is None else decode(row) for row in ids.to_pylist()], pa.string())
+
+    return lists.withColumn("decoded", decoded("ids"))
 
 
 def token_digests(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:

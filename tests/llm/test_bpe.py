@@ -21,6 +21,7 @@ def ranks_file(name="byte_bpe_50k.tiktoken"):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_ids_equal_the_library(name, monkeypatch):
     monkeypatch.setattr(bpe, "MOST_STATES", 2000)
+    monkeypatch.setattr(bpe, "MOST_WORDS", 300)
     ranks = bpe.read_ranks(ranks_file(name))
     plain = tiktoken.Encoding("plain", pat_str=bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
     own, decode, rng = bpe.Encoder(ranks), bpe.Decoder(ranks), random.Random(1)
@@ -44,5 +45,5 @@ def test_round_trip_of_a_table(spark):
     assert [len(r.ids) for r in found[:5]] == [0, 0, 1, 3, 3]
     assert {r["a.b"] for r in found} == {"kept"}
     assert bpe.encode_round_trip(docs.limit(0), ranks_file()).count() == 0
-    nothing = docs.select(bpe.BytePairs(spark, ranks_file()).decode(F.lit(None).cast("array<int>")))
-    assert {r[0] for r in nothing.collect()} == {None}
+    nothing = docs.select(F.lit(None).cast("array<int>").alias("ids"))
+    assert {r.decoded for r in bpe.decode_ids(nothing, ranks_file()).collect()} == {None}
