@@ -41,8 +41,8 @@ from pyspark.sql import types as T
 
 # How the vocabulary's texts are split: English endings, letters, digits, other signs, space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MOST_STATES = 150_000
-MOST_WORDS = 150_000
+MOST_STATES = 300_000
+MOST_WORDS = 300_000
 LONG_WORD = 40
 ROWS = 500
 _loaded: dict[int, tuple[Callable, Callable]] = {}
