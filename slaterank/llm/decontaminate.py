@@ -9,16 +9,21 @@ Only passages that can pass are aligned, and none that would pass is left out: a
 n words that passes has at most 0.8 n edits, so at least n - 1 - 0.8 n pairs of
 neighbouring words are intact, within a passage of 1.8 n words. Only a copy of five words
 with another word in each gap has no such pair; there, pairs with one word between count.
+An item has more pairs than that search needs, so the ones most frequent in the documents
+are left out: any ``k`` pairs that an item leaves out lower the number to look for by ``k``.
+Thus ordinary phrases hardly ever start an alignment.
 
-Test items are handled in blocks of bounded size, each against all documents, so the
-test set may be of any size. Words are runs of letters, digits and underscores in
+Test items are handled in blocks of bounded size, one after the other and each against all
+documents, so the test set may be of any size. A block's pass numbers the words of all texts
+once and stores the numbers; counting pairs and searching both read those. Words are runs of letters, digits and underscores in
 lower case.
 
 Defined cases: NULL and wordless texts hold no leaks; an item of fewer than five words
 cannot be told from ordinary text and is never found; an item found several times in a
 document counts once, with its best score; repeated items with one id are one item;
 items without an id are told apart by their text and reported with a NULL id;
-empty tables give no leaks. An input column named ``leaks`` is replaced.
+empty tables give no leaks; texts of any length are searched whole. An input column named
+``leaks`` is replaced.
 """
 
 from __future__ import annotations
@@ -31,6 +36,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slaterank.session import stored
+
 MIN_WORDS = 5
 MIN_SCORE = 0.6
 PENALTY = 0.5
@@ -45,7 +52,7 @@ def words_of(text: str | None) -> list[str]:
 
 
 class TestItems:
-    """One block of test items, with the places of their pairs of words."""
+    """One block of test items and the pairs of words to find them by."""
 
     __test__ = False
 
@@ -57,19 +64,27 @@ class TestItems:
             for x in w:
                 self.number.setdefault(x, len(self.number) + 1)
         self.ids = [self.numbers(w) for _, w in self.items]
+        self.known = np.unique(np.concatenate([[0], *map(self.pairs, self.ids)]))
+        self.choose_seeds(np.zeros(len(self.known), "i8"))
+
+    def choose_seeds(self, times: np.ndarray) -> None:
+        """Search by each item's rarest pairs; ``times`` counts each of ``known`` in the documents."""
         sizes = np.array([len(x) for x in self.ids], "i8")
         edits = (sizes * (1 - MIN_SCORE) / PENALTY + 1e-9).astype("i8")
-        self.reach = sizes + edits
-        self.needed = np.maximum(sizes - 1 - edits, 1)
-        self.gapped = sizes - 1 - edits < 1
+        intact = sizes - 1 - edits
+        frequent = np.maximum(intact, 0) // 2
+        self.reach, self.gapped = sizes + edits, intact < 1
+        self.needed = np.maximum(intact - frequent, 1)
         found = [np.empty((0, 2), "i8")]
         for i, x in enumerate(self.ids):
             pairs = self.pairs(x)
+            rarest = np.argsort(times[np.searchsorted(self.known, pairs)], kind="stable")
+            pairs = pairs[rarest[: len(pairs) - frequent[i]]]
             if self.gapped[i]:
                 pairs = np.concatenate([pairs, -pairs])
             found.append(np.stack([pairs, np.full(len(pairs), i)], 1))
         pairs, self.owners = np.unique(np.concatenate(found), axis=0).T
-        self.known, first = np.unique(pairs, return_index=True)
+        self.seeds, first = np.unique(pairs, return_index=True)
         self.bounds = np.append(first, len(pairs))
 
     def numbers(self, words: list[str]) -> np.ndarray:
@@ -84,7 +99,7 @@ class TestItems:
 
     def passages(self, numbers: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Items and the passages, from start to end, that may hold a copy of them."""
-        if not len(self.known):
+        if not len(self.seeds):
             return
         pairs = self.pairs(numbers)
         at = np.flatnonzero(pairs)
@@ -93,8 +108,8 @@ class TestItems:
             apart = -self.pairs(numbers, 2)
             more = np.flatnonzero(apart)
             at, pairs = np.concatenate([at, more]), np.concatenate([pairs, apart[more]])
-        found = np.minimum(np.searchsorted(self.known, pairs), len(self.known) - 1)
-        hit = self.known[found] == pairs
+        found = np.minimum(np.searchsorted(self.seeds, pairs), len(self.seeds) - 1)
+        hit = self.seeds[found] == pairs
         at, found = at[hit], found[hit]
         first, times = self.bounds[found], self.bounds[found + 1] - self.bounds[found]
         within = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
@@ -115,9 +130,14 @@ class TestItems:
         final = np.append(new[1:], True)[: len(new)]
         yield from zip(items[first[new]].tolist(), starts[new].tolist(), ends[final].tolist())
 
-    def find(self, text: str | None) -> list[dict]:
-        """The items that ``text`` holds a copy of."""
-        numbers = self.numbers(words_of(text))
+    def count(self, numbers: np.ndarray) -> np.ndarray:
+        """How often a text has each of the ``known`` pairs."""
+        pairs = self.pairs(numbers)
+        found = np.minimum(np.searchsorted(self.known, pairs), len(self.known) - 1)
+        return np.bincount(found[self.known[found] == pairs], minlength=len(self.known))
+
+    def find(self, numbers: np.ndarray) -> list[dict]:
+        """The items that a text, given as the numbers of its words, holds a copy of."""
         best: dict[tuple[bool, int], dict] = {}
         for i, start, end in self.passages(numbers):
             item = self.items[i][0]
@@ -147,14 +167,47 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
     return best / len(item), end
 
 
-def _blocks(benchmark: DataFrame, item_id: str, text: str) -> Iterator[list]:
-    """The items with a text, in blocks of about ``BLOCK_CHARS`` characters."""
+def _blocks(benchmark: DataFrame, item_id: str, text: str) -> Iterator[tuple[list, bool]]:
+    """The items with a text, in blocks of about ``BLOCK_CHARS`` characters, and whether
+    another block follows."""
     items = benchmark.select(F.col(item_id).alias("item"), F.col(text).alias("text"))
     items = items.na.drop(subset="text")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     n = chars // BLOCK_CHARS + 1
     for k in range(n):
-        yield [tuple(r) for r in items.where(F.pmod(F.hash("item", "text"), F.lit(n)) == k).collect()]
+        block = items.where(F.pmod(F.hash("item", "text"), F.lit(n)) == k)
+        yield [tuple(r) for r in block.collect()], k + 1 < n
+
+
+def _numbered(items):
+    @F.arrow_udf("binary")
+    def number(texts: pa.Array) -> pa.Array:
+        rows = (items.value.numbers(words_of(t.as_py())) for t in texts)
+        return pa.array([r.astype("<u4").tobytes() for r in rows], pa.binary())
+
+    return number
+
+
+def _numbers_in(column: pa.Array) -> Iterator[np.ndarray]:
+    return (np.frombuffer(v.as_py(), "<u4").astype("i8") for v in column)
+
+
+def _pair_counts(numbered: DataFrame, items) -> np.ndarray:
+    """How often the documents have each pair of the block; its size bounds what is gathered."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times = np.zeros(len(items.value.known), "i8")
+        for batch in batches:
+            for numbers in _numbers_in(batch["numbers"]):
+                times += items.value.count(numbers)
+        at = np.flatnonzero(times)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(times[at])], ["pair", "times"])
+
+    parts = numbered.select("numbers").mapInArrow(count, "pair long, times long")
+    summed = parts.groupBy("pair").agg(F.sum("times").alias("times")).toArrow()
+    times = np.zeros(len(items.value.known), "i8")
+    times[summed["pair"].to_numpy()] = summed["times"].to_numpy()
+    return times
 
 
 def _search(items):
@@ -166,8 +219,8 @@ def _search(items):
     )
 
     @F.arrow_udf(LEAKS)
-    def search(texts: pa.Array) -> pa.Array:
-        return pa.array([items.value.find(t.as_py()) for t in texts], kind)
+    def search(numbered: pa.Array) -> pa.Array:
+        return pa.array([items.value.find(n) for n in _numbers_in(numbered)], kind)
 
     # Else the planner may search each text once more to filter by the result.
     return search.asNondeterministic()
@@ -179,20 +232,34 @@ def find_leaks(
     text: str = "text",
     item_id: str = "item_id",
     item_text: str = "text",
+    columns: list[str] | None = None,
 ) -> DataFrame:
-    """``docs`` with ``leaks``: the test items of which each document has a copy."""
-    found = []
-    for rows in _blocks(benchmark, item_id, item_text):
-        items = docs.sparkSession.sparkContext.broadcast(TestItems(rows))
-        found.append(_search(items)(F.col(text)))
-    return docs.withColumn("leaks", F.concat(*found))
+    """``columns`` of ``docs`` (all, if not given) with ``leaks``: the test items of which
+    each document has a copy."""
+    share = docs.sparkSession.sparkContext.broadcast
+    names = [c for c in columns or docs.columns if c != "leaks"]
+    found = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in names]).alias("doc"),
+        F.col(f"`{text}`").alias("text"),
+        F.array().cast(LEAKS).alias("leaks"),
+    )
+    for rows, more in _blocks(benchmark, item_id, item_text):
+        items = TestItems(rows)
+        shared = share(items)
+        kept = ["doc", "leaks", *(["text"] if more else [])]
+        numbers = _numbered(shared)(F.col("text")).alias("numbers")
+        numbered = stored(found.select(*kept, numbers), "numbered-texts", compression="zstd")
+        items.choose_seeds(_pair_counts(numbered, shared))
+        leaks = F.concat("leaks", _search(share(items))(F.col("numbers")))
+        found = numbered.withColumn("leaks", leaks)
+    return found.select(*[F.col(f"doc.`{c}`").alias(c) for c in names], "leaks")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no test item."""
     columns = [F.col(f"doc.`{c}`").alias(c) for c in docs.columns]
     whole = docs.select(F.struct("*").alias("doc"), F.col("text").alias("leak_text"))
-    found = find_leaks(whole, benchmark, text="leak_text")
+    found = find_leaks(whole, benchmark, text="leak_text", columns=["doc"])
     return found.where(F.size("leaks") == 0).select(*columns)
 
 
@@ -200,5 +267,5 @@ def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document that holds a test item, with the item and the alignment's score."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    leaks = find_leaks(docs, benchmark).select("doc_id", F.explode("leaks").alias("leak"))
+    leaks = find_leaks(docs, benchmark, columns=["doc_id"]).select("doc_id", F.explode("leaks").alias("leak"))
     return leaks.select("doc_id", "leak.item_id", "leak.score", "leak.last_word")

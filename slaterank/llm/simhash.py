@@ -34,6 +34,7 @@ SHINGLE = 4
 RADIUS = 4
 SEED = 42
 TILE = 1024
+SHARES = 1000
 _BITS = np.unpackbits(np.arange(256, dtype="u1")[:, None], axis=1).astype("i8")
 _BYTE = np.arange(8, dtype="i8") * 256
 
@@ -160,9 +161,9 @@ def near_links(prints: DataFrame, radius: int = RADIUS, tile: int = TILE) -> Dat
 def near_copy_groups(printed: DataFrame, doc_id: str = "doc_id", radius: int = RADIUS) -> DataFrame:
     """One row per distinct ``fingerprint`` of ``printed``: its group and who stays.
 
-    ``component_id`` is the smallest id of the group. ``keeper`` is the fingerprint
-    of that document and ``keeper_rows`` the number of rows with its id and
-    fingerprint.
+    ``rows`` counts the fingerprint's rows. ``component_id`` is the smallest id of the
+    group, ``keeper`` the fingerprint of that document and ``keeper_rows`` the number of
+    rows with its id and fingerprint.
     """
     first = F.struct(
         F.col("id").isNull().alias("unnamed"), "id", F.col("fingerprint").alias("keeper"), "n"
@@ -171,7 +172,7 @@ def near_copy_groups(printed: DataFrame, doc_id: str = "doc_id", radius: int = R
         printed.groupBy("fingerprint", F.col(doc_id).alias("id"))
         .agg(F.count("*").alias("n"))
         .groupBy("fingerprint")
-        .agg(F.min(first).alias("first")),
+        .agg(F.min(first).alias("first"), F.sum("n").alias("rows")),
         "fingerprints",
     )
     groups = stored(connected_components(near_links(prints.select("fingerprint"), radius)), "groups")
@@ -179,15 +180,32 @@ def near_copy_groups(printed: DataFrame, doc_id: str = "doc_id", radius: int = R
     firsts = linked.groupBy("component").agg(F.min("first").alias("group_first"))
     of_linked = groups.join(firsts, "component").select("node", "group_first")
     return prints.join(of_linked, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", F.coalesce("group_first", "first").alias("first")
+        "fingerprint", "rows", F.coalesce("group_first", "first").alias("first")
     ).select(
         "fingerprint",
+        "rows",
         F.col("first.id").alias("component_id"),
         F.col("first.keeper").alias("keeper"),
         F.col("first.n").alias("keeper_rows"),
     )
 
 
+def join_by_fingerprint(printed: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each row of ``printed`` with its fingerprint's row of ``near_copy_groups``.
+
+    The rows of a frequent fingerprint are dealt to several tasks, none of which gets more
+    than about a ``SHARES``-th of the table for it. At most ``SHARES`` fingerprints are that
+    frequent, so their list is always short enough to broadcast.
+    """
+    groups = stored(groups, "groups-by-fingerprint")
+    parts = F.ceil(F.col("rows") * SHARES / F.lit(max(1, printed.count()))).cast("int")
+    frequent = groups.where(parts > 1).select("fingerprint", parts.alias("parts"))
+    part = F.coalesce(F.pmod(F.spark_partition_id(), F.col("parts")), F.lit(0))
+    dealt = printed.join(F.broadcast(frequent), "fingerprint", "left").withColumn("part", part)
+    spread = groups.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt.drop("parts").join(spread.drop("rows"), ["fingerprint", "part"]).drop("part")
+
+
 def drop_near_copies(
     docs: DataFrame,
     doc_id: str = "doc_id",
@@ -207,13 +225,9 @@ def drop_near_copies(
         compression="zstd",
     )
     groups = near_copy_groups(printed.select("id", "fingerprint"), "id", radius)
-    keepers = stored(
-        groups.where("fingerprint = keeper").select(
-            "fingerprint", F.col("component_id").alias("keeper_id"), "keeper_rows"
-        ),
-        "keepers",
+    kept = join_by_fingerprint(printed, groups).where(
+        (F.col("fingerprint") == F.col("keeper")) & F.col("id").eqNullSafe(F.col("component_id"))
     )
-    kept = printed.join(keepers, "fingerprint").where(F.col("id").eqNullSafe(F.col("keeper_id")))
     once = kept.where("keeper_rows = 1").select("doc.*")
     repeated = kept.where("keeper_rows > 1").dropDuplicates(["id", "fingerprint"])
     return once.union(repeated.select("doc.*"))
@@ -225,8 +239,8 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     printed = stored(
         docs.select("doc_id", fingerprints(F.col("text")).alias("fingerprint")), "fingerprinted"
     )
-    groups = near_copy_groups(printed).select("fingerprint", "component_id")
-    return printed.join(groups, "fingerprint").select(
+    groups = near_copy_groups(printed).select("fingerprint", "rows", "component_id")
+    return join_by_fingerprint(printed, groups).select(
         "doc_id",
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id",

@@ -43,6 +43,19 @@ def test_near_copies_match_all_pairs(docs):
         assert r.component_id == ids.get(g)
 
 
+def test_frequent_fingerprints_are_dealt_and_kept_whole(spark):
+    """Made-up rows, a third of them one text; ids are missing or repeated in some."""
+    rows = [(i if i % 7 else None, "same words here" if i % 3 == 0 else f"text {i % 400}") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(6)
+    printed = docs.select("doc_id", simhash.fingerprints(F.col("text")).alias("fingerprint"))
+    groups = simhash.near_copy_groups(printed)
+    found = simhash.join_by_fingerprint(printed, groups)
+    plain = printed.join(groups, "fingerprint")
+    columns = ["doc_id", "fingerprint", "component_id"]
+    assert found.count() == len(rows)
+    assert found.select(columns).exceptAll(plain.select(columns)).count() == 0
+
+
 def test_one_copy_stays(docs):
     kept = simhash.drop_near_copies(docs)
     assert kept.columns == docs.columns
@@ -151,13 +164,36 @@ def test_every_copy_that_scores_enough_is_found():
     for item, copy in cases:
         text = made_up_words(rng, 50) + copy + made_up_words(rng, 50)
         block = decontaminate.TestItems([(7, " ".join(item))])
-        best, _ = decontaminate.align(block.ids[0], block.numbers(text))
-        found = [x["score"] for x in block.find(" ".join(text))]
-        assert found == [best] * (best >= decontaminate.MIN_SCORE)
+        numbers = block.numbers(text)
+        best, _ = decontaminate.align(block.ids[0], numbers)
+        for _ in range(3):  # whichever pairs are frequent in the documents
+            found = [x["score"] for x in block.find(numbers)]
+            assert found == [best] * (best >= decontaminate.MIN_SCORE)
+            block.choose_seeds(np.array([rng.randrange(9) for _ in block.known]))
         passed.append(len(found))
     assert passed[:2] == [1, 1] and 50 < sum(passed) < 300
 
 
+def test_blocks_of_test_items_add_up(spark, monkeypatch):
+    """Made-up texts; the items are searched in one block, then in several."""
+    rng = random.Random(7)
+    items = [" ".join(made_up_words(rng, 30)) for _ in range(12)]
+    common = " ".join(["of the"] * 2000)
+    rows = [(i, f"{common} {t} {items[i - 3]}", "old", "x") for i, t in enumerate(items)]
+    docs = spark.createDataFrame([*rows, (None, None, None, "x")], "doc_id long, text string, leaks string, `a.b` string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    for size in (decontaminate.BLOCK_CHARS, 500):
+        monkeypatch.setattr(decontaminate, "BLOCK_CHARS", size)
+        leaks = decontaminate.find_leaks(docs, bench)
+        assert sorted(leaks.columns) == sorted(docs.columns)
+        found = {r.doc_id: {x.item_id for x in r.leaks} for r in leaks.collect()}
+        assert found == {None: set(), **{i: {i, (i - 3) % 12} for i in range(12)}}
+    kept = decontaminate.drop_leaks(docs, bench)
+    assert kept.columns == docs.columns and [tuple(r) for r in kept.collect()] == [(None, None, None, "x")]
+    assert decontaminate.find_leaks(docs.limit(0), bench).count() == 0
+    assert decontaminate.drop_leaks(docs, bench.limit(0)).count() == 13
+
+
 def test_items_without_an_id_are_found(spark):
     rng = random.Random(5)
     one, two = (" ".join(made_up_words(rng, 20)) for _ in range(2))
