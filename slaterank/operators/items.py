@@ -111,8 +111,10 @@ def item_stats(si: DataFrame) -> DataFrame:
         F.sum("click_gap_after_n").alias("click_gap_after_n"),
         F.sum("direct_clicks").alias("nosearch_cnt"),
         _n(viewed & ~clicked).alias("image_dropouts"),
+        _n(viewed).alias("image_sessions"),
         _n(viewed | clicked).alias("image_or_click"),
         _n(viewed_any & ~clicked).alias("view_dropouts"),
+        _n(viewed_any).alias("view_sessions"),
         _n(viewed_any | clicked).alias("view_or_click"),
         _n(F.col("all_clicks") > 0).alias("click_sessions"),
     ]
@@ -154,16 +156,18 @@ def item_action_mix(stats: DataFrame) -> DataFrame:
     )
 
 
-def dropout_rates(stats: DataFrame) -> DataFrame:
+def dropout_rates(stats: DataFrame, viewed_only: bool = False) -> DataFrame:
     """Sessions that looked at the item but did not click it, as a share.
 
     The denominator is sessions that looked or clicked, so sessions that
-    clicked without looking stay in it.
+    clicked without looking stay in it; with ``viewed_only`` it is the sessions
+    that looked, and items that nobody looked at are left out.
     """
-    return stats.filter(F.col("view_or_click") > 0).select(
+    images, views = ("image_sessions", "view_sessions") if viewed_only else ("image_or_click", "view_or_click")
+    return stats.filter(F.col(views) > 0).select(
         "item",
-        safe_div(F.col("image_dropouts"), F.col("image_or_click")).alias("dropout_rate"),
-        safe_div(F.col("view_dropouts"), F.col("view_or_click")).alias("all_dropout_rate"),
+        safe_div(F.col("image_dropouts"), F.col(images)).alias("dropout_rate"),
+        safe_div(F.col("view_dropouts"), F.col(views)).alias("all_dropout_rate"),
     )
 
 

@@ -51,20 +51,20 @@ class ClickLog:
     # Raw inputs ---------------------------------------------------------
     @cached_property
     def train_raw(self) -> DataFrame:
-        return read_event_log(self.spark, data_path(self.data_dir, "train_log"))
+        return read_event_log(self.spark, data_path(self.spark, self.data_dir, "train_log"))
 
     @cached_property
     def test_raw(self) -> DataFrame:
-        return read_event_log(self.spark, data_path(self.data_dir, "test_log"))
+        return read_event_log(self.spark, data_path(self.spark, self.data_dir, "test_log"))
 
     @cached_property
     def items_raw(self) -> DataFrame:
-        return read_item_metadata(self.spark, data_path(self.data_dir, "item_metadata"))
+        return read_item_metadata(self.spark, data_path(self.spark, self.data_dir, "item_metadata"))
 
     @cached_property
     def template(self) -> DataFrame:
         return read_submission_template(
-            self.spark, data_path(self.data_dir, "submission_template")
+            self.spark, data_path(self.spark, self.data_dir, "submission_template")
         )
 
     # Log ------------------------------------------------------------------

@@ -455,9 +455,9 @@ def direct_click_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_ops.direct_click_count(c.item_stats)
 
 
-def dropout_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def dropout_rates(spark: SparkSession, data_dir: str, viewed_only: bool = False) -> DataFrame:
     c = ClickLog(spark, data_dir)
-    return item_ops.dropout_rates(c.item_stats)
+    return item_ops.dropout_rates(c.item_stats, viewed_only)
 
 
 def item_click_rate(spark: SparkSession, data_dir: str) -> DataFrame:

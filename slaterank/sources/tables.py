@@ -146,10 +146,23 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return reader.option("quote", '"').option("escape", '"').csv(path)
 
 
-def data_path(data_dir: str, table: str) -> str:
+def exists(spark: SparkSession, name: str) -> bool:
+    """Whether there is a file or folder ``name``, on any storage that Spark reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(name)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
+def is_file(spark: SparkSession, name: str) -> bool:
+    """Whether ``name`` is one file and not a folder of files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(name)
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.exists(path) and system.getFileStatus(path).isFile()
+
+
+def data_path(spark: SparkSession, data_dir: str, table: str) -> str:
     """Location of ``table`` under ``data_dir``: parquet if present, else CSV."""
     parquet = os.path.join(data_dir, f"{table}.parquet")
     csv = os.path.join(data_dir, f"{table}.csv")
-    if not os.path.exists(parquet) and os.path.exists(csv):
+    if not exists(spark, parquet) and exists(spark, csv):
         return csv
     return parquet

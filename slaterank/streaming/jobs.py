@@ -33,8 +33,8 @@ from slaterank.operators.live_ranker import LiveRanker, daily_item_counts
 from slaterank.operators.log import parse_slates
 from slaterank.plans.context import ClickLog
 from slaterank.session import shared_root, stored
-from slaterank.sources.tables import EVENT_LOG_SCHEMA, data_path
-from slaterank.streaming.merge import KeyedTable, exists
+from slaterank.sources.tables import EVENT_LOG_SCHEMA, data_path, exists, is_file
+from slaterank.streaming.merge import KeyedTable
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -56,7 +56,7 @@ def read_log_stream(spark: SparkSession, path: str, max_files: int | None = None
     fmt = "csv" if path.endswith(".csv") else "parquet"
     if fmt == "csv":
         reader = reader.option("header", True)
-    if os.path.isfile(path):
+    if is_file(spark, path):
         # A file stream source watches a folder; a single file is its folder
         # filtered to that name.
         folder, name = os.path.split(path)
@@ -116,7 +116,7 @@ def _run(query, trigger: dict | None):
 def stream_test_targets(
     spark: SparkSession, data_dir: str, trigger: dict | None = None
 ) -> DataFrame:
-    source = data_path(data_dir, "test_log")
+    source = data_path(spark, data_dir, "test_log")
     ckpt, table = _stream_dirs(spark, "test_targets", source)
     out = test_targets(read_log_stream(spark, source))
     _run(
@@ -135,7 +135,7 @@ def stream_test_targets(
 def stream_item_click_counts(
     spark: SparkSession, data_dir: str, trigger: dict | None = None
 ) -> DataFrame:
-    source = data_path(data_dir, "train_log")
+    source = data_path(spark, data_dir, "train_log")
     ckpt, path = _stream_dirs(spark, "item_click_counts", source)
     table = KeyedTable(path, "day date, reference string, clicks bigint", ["day", "reference"], ["day"])
     out = item_click_counts(read_log_stream(spark, source)).writeStream.outputMode("update")
@@ -146,7 +146,7 @@ def stream_item_click_counts(
 def stream_session_summary(
     spark: SparkSession, data_dir: str, trigger: dict | None = None
 ) -> DataFrame:
-    source = data_path(data_dir, "train_log")
+    source = data_path(spark, data_dir, "train_log")
     ckpt, path = _stream_dirs(spark, "session_summary", source)
     schema = (
         "session_id string, n_events bigint, first_ts bigint, last_ts bigint, "
@@ -202,7 +202,7 @@ def stream_rank_targets(
     The ranker is fitted on the train log and saved at ``model_path`` before the stream
     starts; a restart loads it from there.
     """
-    source = data_path(data_dir, "test_log")
+    source = data_path(spark, data_dir, "test_log")
     ckpt, path = _stream_dirs(spark, "rank_targets", source)
     model_path = _saved_ranker(spark, data_dir, model_path or f"{os.path.dirname(ckpt)}/ranker")
     key = ["session_id", "step"]

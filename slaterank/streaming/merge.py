@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slaterank.sources.tables import exists
+
 BUCKETS = 64
 
 
@@ -62,9 +64,3 @@ class KeyedTable:
         if not batch.isEmpty():
             self.merge(batch, batch_id)
         batch.unpersist()
-
-
-def exists(spark: SparkSession, name: str) -> bool:
-    """Whether there is a file or folder ``name``, on any storage that Spark reads."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(name)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)

@@ -5,6 +5,7 @@ import tempfile
 import handlog
 import pytest
 
+from slaterank.operators import items
 from slaterank.plans import jobs
 
 A = "tA"
@@ -142,3 +143,21 @@ def test_popularity_trend(spark, data):
         "2": approx((2, 6, 2 / 3, 2)),
         "3": approx((0, 6, 0, 2)),
     }
+
+
+def test_dropout_among_sessions_that_looked(spark, data):
+    found = jobs.dropout_rates(spark, data, viewed_only=True).collect()
+    assert {r["item"]: (r["dropout_rate"], r["all_dropout_rate"]) for r in found} == {"2": (0, 0), "3": (1, 1)}
+    counts = "item string, image_dropouts int, image_sessions int, image_or_click int, "
+    counts += "view_dropouts int, view_sessions int, view_or_click int"
+    stats = spark.createDataFrame([("1", 1, 2, 4, 3, 4, 6), ("2", 0, 0, 1, 0, 0, 1)], counts)
+    assert [tuple(r) for r in items.dropout_rates(stats, viewed_only=True).collect()] == [("1", 0.5, 0.75)]
+    assert [tuple(r) for r in items.dropout_rates(stats).collect()] == [("1", 0.25, 0.5), ("2", 0, 0)]
+
+
+def test_csv_tables_at_an_address_with_a_scheme(spark, data, tmp_path):
+    for name in ("train_log", "test_log"):
+        spark.read.parquet(f"{data}/{name}.parquet").write.option("header", True).csv(f"{tmp_path}/{name}.csv")
+    from_csv = jobs.select_targets(spark, f"file://{tmp_path}").collect()
+    assert sorted(map(str, from_csv)) == sorted(map(str, jobs.select_targets(spark, data).collect()))
+    assert len(from_csv) == 3
