@@ -1,6 +1,6 @@
 """Features that compare the items of a slate share one sort."""
 
-from slaterank.operators import affinity
+from slaterank.operators import affinity, candidates
 
 
 def slates(spark):
@@ -20,3 +20,11 @@ def test_ranks_share_one_sort(spark, capsys):
     assert sorts(ranked, capsys) == 1
     rows = ranked.orderBy("position").collect()
     assert [(r.price_rank, r.star_rank) for r in rows] == [(1.0, 3.0), (2.5, 3.0), (2.5, 1.0), (4.0, 3.0)]
+
+
+def test_class_scores_and_neighbours_share_one_sort(spark, capsys):
+    scored = candidates.neighbour_flags(candidates.price_zscore_by_class(slates(spark)), "flag")
+    assert sorts(scored, capsys) == 1
+    rows = scored.orderBy("position").collect()
+    assert [r.s_price_norm for r in rows] == [1.0, 0.0, 0.0, -1.0]
+    assert [r.flag_sum for r in rows] == [1, 1, 2, 1]
