@@ -37,6 +37,9 @@ SETTLED = 1e-4
 CHUNK_WORDS = 1_000_000
 RUN = 256
 END = b" "
+# A chunk takes some megabytes. Parquet writes and loads a row group at a time and would
+# gather a hundred chunks for one.
+FEW_ROWS = {"parquet.block.row.count.limit": "2"}
 CHUNKS = (
     "chunk string, doc_ids array<long>, held_out array<boolean>, ends array<long>, "
     "numbers binary, words array<binary>, seen array<long>, classes array<int>"
@@ -101,7 +104,8 @@ def encode(docs: DataFrame, doc_id: str, text: str, held_out: Column) -> DataFra
         held_out.alias("held"),
         F.col(text).cast("binary").alias("text"),
     ]
-    return stored(docs.select(*columns).mapInArrow(run, CHUNKS), "word-chunks", compression="zstd")
+    chunks = docs.select(*columns).mapInArrow(run, CHUNKS)
+    return stored(chunks, "word-chunks", compression="zstd", **FEW_ROWS)
 
 
 @dataclass
