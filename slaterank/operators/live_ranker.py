@@ -31,6 +31,10 @@ FEATURES = [
     "click_rate",
 ]
 KEY = ["session_id", "step"]
+# Columns of the prepared log that the ranker reads.
+LOG_INPUTS = [
+    *KEY, "timestamp", "action_type", "reference", "impression_list", "price_list", "is_train", "is_y",
+]
 
 
 def utc_day(timestamp: str = "timestamp") -> Column:
@@ -74,38 +78,51 @@ def live_features(targets: DataFrame, actions: DataFrame, items: DataFrame) -> D
     )
     targets = targets.withColumn("day", utc_day())
     before = targets.select(*KEY, "day").join(touches, "session_id").where("at < step and on <= day")
-    context = before.groupBy(*KEY, "item").agg(
+    touched = before.groupBy(*KEY, "item").agg(
         F.count("*").alias("touches"), F.max("click").alias("clicked_before"), F.max("at").alias("at")
     )
-    last = before.groupBy(*KEY).agg(F.max_by("item", "at").alias("last_item"))
-    slates = targets.join(last, KEY, "left").withColumns(
+    context = touched.groupBy(*KEY).agg(
+        F.collect_list(F.struct("item", "touches", "clicked_before")).alias("context"),
+        F.max_by("item", "at").alias("last_item"),
+    )
+    slates = targets.join(context, KEY, "left").withColumns(
         {
             "last_place": F.array_position("impression_list", F.col("last_item")) - 1,
             "mean_price": F.expr("aggregate(price_list, 0D, (a, p) -> a + coalesce(p, 0)) / size(price_list)"),
         }
     )
     shown = slates.select("*", F.posexplode_outer("impression_list").alias("position", "item"))
-    rows = shown.join(context.drop("at"), [*KEY, "item"], "left").join(items, "item", "left")
-    rows = rows.withColumns(
+    # What needs the slate or the session is worked out here, so that neither travels to the
+    # item counts with every displayed item.
+    own = F.get(F.filter("context", lambda c: c["item"] == F.col("item")), 0)
+    shown = shown.withColumns(
+        {
+            "touches": own["touches"],
+            "clicked_before": own["clicked_before"],
+            "price_gap": F.get("price_list", F.col("position")) / F.col("mean_price") - 1,
+            "is_last": F.col("item") == F.col("last_item"),
+            "is_next": (F.col("last_place") >= 0) & (F.col("position") == F.col("last_place") + 1),
+        }
+    )
+    rows = shown.join(items, "item", "left").withColumns(
         {
             "earlier_clicks": _before(F.col("day"), "clicks"),
             "earlier_displays": _before(F.col("day"), "displays"),
         }
     )
-    price = F.get("price_list", F.col("position")) / F.col("mean_price") - 1
     values = {
         "first_place": F.col("position") == 0,
         "log_place": F.log1p("position"),
-        "price_gap": F.greatest(F.least(price, F.lit(3.0)), F.lit(-1.0)),
-        "is_last": F.col("item") == F.col("last_item"),
-        "is_next": (F.col("last_place") >= 0) & (F.col("position") == F.col("last_place") + 1),
+        "price_gap": F.greatest(F.least("price_gap", F.lit(3.0)), F.lit(-1.0)),
+        "is_last": F.col("is_last"),
+        "is_next": F.col("is_next"),
         "touched": F.log1p("touches"),
         "clicked_before": F.col("clicked_before"),
         "log_clicks": F.log1p("earlier_clicks"),
         "click_rate": F.col("earlier_clicks") / (F.col("earlier_displays") + 20),
     }
     filled = {name: F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in values.items()}
-    return rows.withColumns(filled).drop("days", "touches", "mean_price", "last_place")
+    return rows.withColumns(filled).drop("days", "context", "touches", "mean_price", "last_place")
 
 
 def clicked() -> Column:
