@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from slaterank.functions.kernels import CLICKOUT, ITEM_ACTIONS, split_pipe
 from slaterank.operators.catalogue import item_key
+from slaterank.session import stored
 
 LOG_CHECKS = [
     "repeated_row",
@@ -30,15 +31,24 @@ def _failed(checks: dict[str, Column]) -> Column:
     return F.filter(F.array(*[F.when(c, F.lit(name)) for name, c in checks.items()]), lambda c: c.isNotNull())
 
 
-def log_faults(log: DataFrame, other: DataFrame, items: DataFrame) -> DataFrame:
+def log_faults(
+    log: DataFrame, other: DataFrame, items: DataFrame, partitions: int | None = None
+) -> DataFrame:
     """Rows of one raw log with ``check_name``, one for each check that they fail.
 
     A row that occurs n times fails ``repeated_row`` n - 1 times and every other check once.
-    ``other`` is the other log, ``items`` the catalogue.
+    ``other`` is the other log, ``items`` the catalogue. ``partitions`` should follow the size
+    of the log; without it Spark chooses.
     """
-    rows = log.groupBy(*log.columns).agg(F.count("*").alias("copies"))
+    # Equal rows share a session, so one shuffle serves the copies, the steps and the sessions.
+    parts = [partitions] if partitions else []
+    rows = log.repartition(*parts, "session_id").groupBy(*log.columns).agg(F.count("*").alias("copies"))
     steps = Window.partitionBy("session_id").orderBy("step")
-    known = items.select(item_key("item_id").alias("reference"), F.lit(True).alias("known")).distinct()
+    is_item = F.col("action_type").isin(*ITEM_ACTIONS) & F.col("reference").isNotNull()
+    known = items.select(item_key("item_id").alias("reference"))
+    unknown = log.where(is_item).select("reference").distinct().join(known, "reference", "left_anti")
+    # Stored, so that the planner knows how few they are and leaves the log where it is.
+    unknown = stored(unknown.withColumn("unknown", F.lit(True)), "unknown-items")
     shared = other.select("session_id", F.lit(True).alias("shared")).distinct()
     is_click = F.col("action_type") == CLICKOUT
     slate, prices = split_pipe("impressions"), split_pipe("prices")
@@ -49,9 +59,7 @@ def log_faults(log: DataFrame, other: DataFrame, items: DataFrame) -> DataFrame:
         "step_gap": (F.col("step") != 1) & ~F.col("step_before").eqNullSafe(F.col("step") - 1),
         "bad_slate": is_click & (incomplete | (F.size(slate) != F.size(prices)) | no_number),
         "reference_not_in_slate": is_click & ~F.array_contains(slate, F.col("reference")),
-        "unknown_item": F.col("action_type").isin(*ITEM_ACTIONS)
-        & F.col("reference").isNotNull()
-        & F.col("known").isNull(),
+        "unknown_item": is_item & F.col("unknown"),
         "shared_session": F.col("shared"),
     }
     repeats = F.array_repeat(F.lit("repeated_row"), (F.col("copies") - 1).cast("int"))
@@ -60,7 +68,7 @@ def log_faults(log: DataFrame, other: DataFrame, items: DataFrame) -> DataFrame:
             {"time_before": F.lag("timestamp").over(steps), "step_before": F.lag("step").over(steps)}
         )
         .join(shared, "session_id", "left")
-        .join(known, "reference", "left")
+        .join(unknown, "reference", "left")
     )
     failed = F.explode(F.concat(_failed(checks), repeats)).alias("check_name")
     return marked.select(*log.columns, failed)

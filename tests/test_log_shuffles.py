@@ -1,10 +1,10 @@
-"""What travels between tasks when slates are ranked."""
+"""What travels between tasks when logs are audited and slates are ranked."""
 
 import re
 
 import handlog
 
-from slaterank.operators import live_ranker
+from slaterank.operators import audit, live_ranker
 from slaterank.plans.context import ClickLog
 
 
@@ -16,6 +16,12 @@ def exchanges(df, capsys):
     return [re.sub(r"#\d+L?", "", k) for k in keys]
 
 
+def test_audit_shuffles_a_log_by_session_only(spark, tmp_path, capsys):
+    c = ClickLog(spark, handlog.write(spark, str(tmp_path)))
+    faults = audit.log_faults(c.train_raw, c.test_raw, c.items_raw)
+    assert {key.removesuffix(", true") for key in exchanges(faults, capsys)} == {"session_id"}
+
+
 def test_displayed_items_travel_only_to_their_counts(spark, tmp_path, capsys):
     log = ClickLog(spark, handlog.write(spark, str(tmp_path))).log.where("is_train = 1").localCheckpoint()
     items = live_ranker.daily_item_counts(log).localCheckpoint()
