@@ -3,8 +3,9 @@
 import re
 
 import handlog
+import pytest
 
-from slaterank.operators import audit, live_ranker
+from slaterank.operators import audit, live_ranker, ranker
 from slaterank.plans.context import ClickLog
 
 
@@ -34,3 +35,26 @@ def test_displayed_items_travel_only_to_their_counts(spark, tmp_path, capsys):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "session_id, step, item" not in keys
     assert keys.count("item") == 2
+
+
+@pytest.fixture(scope="module")
+def slates(spark):
+    rows = [(f"s{t}", 1, p, int(p == t % 4), float(p == t % 4), float(t * p % 5)) for t in range(60) for p in range(6)]
+    return spark.createDataFrame(rows, "session_id string, step int, position int, clicked int, f1 double, f2 double")
+
+
+def test_boosting_rounds_do_not_shuffle_feature_vectors(spark, slates, monkeypatch, capsys):
+    rounds, gradients = [], ranker.lambda_gradients
+    monkeypatch.setattr(ranker, "lambda_gradients", lambda df: rounds.append(gradients(df)) or rounds[-1])
+    ranker.fit_lambdamart(slates, ["f1", "f2"], rounds=3, min_instances=5, checkpoint_every=2)
+    assert [exchanges(df, capsys) for df in rounds] == [[], [], []]
+
+
+def test_curve_does_not_depend_on_when_scores_are_stored(slates):
+    fit = lambda every: ranker.fit_lambdamart(
+        slates, ["f2"], rounds=4, min_instances=5, valid=slates, checkpoint_every=every
+    )
+    once, often = fit(20), fit(1)
+    assert [len(once.trees), len(often.trees)] == [4, 4]
+    for a, b in zip(once.curve, often.curve, strict=True):
+        assert a == pytest.approx(b)
