@@ -6,9 +6,11 @@ compiled into a finite-state transducer that reads a piece byte by byte:
 * A sequence of tokens is what the merges make of a piece just if they leave each two
   neighbours as they are. So a guess at the tokens read so far needs only its last token
   and the bytes of the next one.
-* A state of the transducer is the set of all guesses that are still open. Tokens on which
-  they agree are final and emitted at once. Guesses differ for at most the length of the
-  longest token, so the lookahead is bounded and time is linear in the piece.
+* A state of the transducer is the set of all guesses that are still open. They began within
+  the length of the longest token, so they are few and time is linear in the piece.
+* What is read so far always has exactly one sequence of tokens, and each arc puts out the
+  last of them. The tokens of the whole piece are picked from its end: the last one tells
+  where the one before it ends.
 * States and their arcs are made when a text first needs them. Each Python worker keeps at
   most ``MOST_STATES``, and starts anew beyond that.
 
@@ -49,20 +51,19 @@ _loaded: dict[int, tuple[Callable, Callable]] = {}
 
 
 class _State(dict):
-    """Arcs by byte: the tokens emitted and the next state; made when first taken.
+    """Arcs by byte: the last token of what is read then, and the next state; made when
+    first taken.
 
-    ``guesses`` are triples: tokens not yet emitted, the last token (-1 for none), and the
-    node of ``Transducer.nodes`` for the bytes read of the next one.
+    ``guesses`` are pairs: the last token (-1 for none), and the node of ``Transducer.nodes``
+    for the bytes read of the next one.
     """
 
-    __slots__ = ("guesses", "last", "machine")
+    __slots__ = ("guesses", "machine")
 
     def __init__(self, machine: Transducer, guesses: tuple):
         self.machine, self.guesses = machine, guesses
-        # The tokens to emit if the piece ends here.
-        self.last = next((held for held, _, node in guesses if not node), ())
 
-    def __missing__(self, byte: int) -> tuple[tuple, _State]:
+    def __missing__(self, byte: int) -> tuple[int, _State]:
         self[byte] = arc = self.machine.arc(self.guesses, byte)
         return arc
 
@@ -73,6 +74,7 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.lengths = {rank: len(token) for token, rank in ranks.items()}
         # A tree of all tokens: node * 256 + byte gives the next node, 0 is its root.
         self.nodes: dict[int, int] = {}
         ends = {}
@@ -90,7 +92,7 @@ class Transducer:
     def clear(self) -> None:
         self.states: dict[tuple, _State] = {}
         self.apart: dict[int, bool] = {}
-        self.start = _State(self, (((), -1, 0),))
+        self.start = _State(self, ((-1, 0),))
 
     def edges(self, token: int) -> tuple[list, list]:
         """The parts that stand first, and last, in ``token`` while merges build it.
@@ -135,41 +137,39 @@ class Transducer:
             else:
                 b, until_b = next(starts)
 
-    def arc(self, guesses: tuple, byte: int) -> tuple[tuple, _State]:
-        after = []
+    def arc(self, guesses: tuple, byte: int) -> tuple[int, _State]:
+        after, last = [], -1
         nodes, goes_on, token_at, apart = self.nodes, self.goes_on, self.token_at, self.apart
-        for held, left, node in guesses:
+        for left, node in guesses:
             node = nodes.get(node << 8 | byte)
             if node is None:
                 continue
             if goes_on[node]:
-                after.append((held, left, node))
+                after.append((left, node))
             token = token_at[node]
-            if token >= 0:
+            if last < 0 <= token:
                 pair = left << 32 | token
                 stays = left < 0 or apart.get(pair)
                 if stays is None:
                     stays = apart[pair] = self.stay_apart(left, token)
                 if stays:
-                    after.append(((*held, token), token, 0))
-        # Tokens on which all guesses agree are final.
-        agreed = ()
-        if after[0][0]:
-            agreed = os.path.commonprefix([held for held, _, _ in after])
-            after = [(held[len(agreed) :], left, node) for held, left, node in after]
-        key = tuple(after)
+                    last = token
+        key = (*after, (last, 0))
         state = self.states.get(key)
         if state is None:
             state = self.states[key] = _State(self, key)
-        return agreed, state
+        return last, state
 
     def encode(self, piece: bytes) -> list[int]:
-        out, state = [], self.start
+        lasts, state = [], self.start
         for byte in piece:
-            emitted, state = state[byte]
-            if emitted:
-                out += emitted
-        return [*out, *state.last]
+            last, state = state[byte]
+            lasts.append(last)
+        out, end = [], len(piece)
+        while end:
+            out.append(token := lasts[end - 1])
+            end -= self.lengths[token]
+        return out[::-1]
 
 
 class Encoder:
@@ -177,13 +177,13 @@ class Encoder:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.transducer = Transducer(ranks)
-        # Ids of what stands between two single spaces, and of the space before it.
+        # Ids of what stands between two cuts, and of the space before it.
         self.known: dict[str, bytes] = {}
         # Those known before ``known`` was last full. Words in use move back from there.
         self.older: dict[str, bytes] = {}
         self.split = regex.compile(SPLIT).findall
-        # Pieces never reach across a single space between other signs.
-        self.cut = re.compile(r" (?<=\S )(?=\S)").split
+        # A piece never reaches from before a space to the other sign that follows it.
+        self.cut = re.compile(r" (?=\S)").split
 
     def _read(self, text: str) -> bytes:
         """Ids of a text, piece by piece."""
@@ -200,21 +200,16 @@ class Encoder:
         """Token ids as 32-bit integers."""
         if len(self.known) > MOST_WORDS:
             self.known, self.older = {}, self.known
-        first, *words = (text or "").split(" ")
+        first, *words = self.cut(text or "")
         found = list(map(self.known.get, words))
-        try:
-            return self._read(first) + b"".join(found)
-        except TypeError:
-            # Some words are new. Those at other space than single ones are never known.
-            first, *words = self.cut(text)
-            return self._read(first) + b"".join(map(self._learn, words))
+        if None in found:
+            found = [ids or self._learn(word) for ids, word in zip(found, words)]
+        return self._read(first) + b"".join(found)
 
     def _learn(self, word: str) -> bytes:
-        ids = self.known.get(word)
-        if ids is None:
-            ids = self.older.get(word) or self._read(f" {word}")
-            if len(word) < LONG_WORD:
-                self.known[word] = ids
+        ids = self.known.get(word) or self.older.get(word) or self._read(f" {word}")
+        if len(word) < LONG_WORD:
+            self.known[word] = ids
         return ids
 
 

@@ -34,6 +34,12 @@ def test_ids_equal_the_library(name, monkeypatch):
         assert decode(odd) == plain.decode(odd)
 
 
+def test_words_are_remembered_after_any_space():
+    own = bpe.Encoder(bpe.read_ranks(ranks_file()))
+    own.encode("one  two\n three four")
+    assert {"two\n", "three", "four"} <= set(own.known)
+
+
 def test_round_trip_of_a_table(spark):
     rng = random.Random(2)
     long = " ".join(rng.choice(PIECES) for _ in range(200_000)) + "b" * 100_000
