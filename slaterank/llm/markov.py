@@ -36,6 +36,7 @@ CLASSES = 4096
 SETTLED = 1e-4
 CHUNK_WORDS = 1_000_000
 RUN = 256
+TOGETHER = 1024
 END = b" "
 # A chunk takes some megabytes. Parquet writes and loads a row group at a time and would
 # gather a hundred chunks for one.
@@ -91,7 +92,7 @@ def encode(docs: DataFrame, doc_id: str, text: str, held_out: Column) -> DataFra
                 words = (raw or b"").lower().split()
                 words.append(END)
                 rows.append((doc, held))
-                numbers.append(np.array(list(map(known.__getitem__, words)), "u4"))
+                numbers.append(np.fromiter(map(known.__getitem__, words), "u4", len(words)))
                 size += len(words)
                 if size >= CHUNK_WORDS:
                     yield _chunk(rows, numbers, known)
@@ -138,12 +139,16 @@ def _in_step(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nd
     """Places of all words by step, the longest text first; texts in that order; how
     many texts reach each step."""
     order = np.argsort(-lengths, kind="stable")
-    starts, lengths = starts[order], lengths[order]
-    step = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    # Small integers are sorted several times faster.
-    small = step.astype(np.min_scalar_type(int(lengths.max(initial=0))))
-    places = (np.repeat(starts, lengths) + step)[np.argsort(small, kind="stable")]
-    return places, order, np.bincount(step)
+    starts = starts[order]
+    active = np.cumsum(np.bincount(lengths)[::-1])[::-1][1:]
+    places = [starts[:n] + t for t, n in enumerate(active.tolist())]
+    return np.concatenate(places), order, active
+
+
+def _emissions(emit: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """How likely each state, a row, emits each of ``classes``."""
+    # All classes are valid; "clip" only spares a copy of the result.
+    return np.ascontiguousarray(emit.T).take(classes, 1, mode="clip")
 
 
 def expected_counts(
@@ -151,51 +156,67 @@ def expected_counts(
 ) -> tuple[np.ndarray, float]:
     """Baum-Welch counts of texts of ``classes``, laid out as ``from_counts`` takes them,
     and the log likelihood of the texts."""
-    counts = np.zeros((CLASSES + 1 + STATES + 1, STATES))
+    counts, likelihood = np.zeros((CLASSES + 1 + STATES + 1, STATES)), 0.0
     if not len(classes):
-        return counts, 0.0
+        return counts, likelihood
     begins = np.concatenate([[0], ends[:-1]])
     runs = -(-(ends - begins) // RUN)
     within = np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs)
     starts = np.repeat(begins, runs) + within * RUN
     lengths = np.minimum(RUN, np.repeat(ends, runs) - starts)
-    places, _, active = _in_step(starts, lengths)
-    seen = classes[places].astype(np.intp, copy=False)
-    move, emit = model.move.astype("f4"), model.emit.astype("f4")[seen]
-    forward, scale = np.empty_like(emit), np.empty((len(emit), 1), "f4")
-    bounds, ones = np.concatenate([[0], np.cumsum(active)]), np.ones((STATES, 1), "f4")
+    # Runs of like length go together, few enough for a processor's cache.
+    order = np.argsort(-lengths, kind="stable")
+    for some in np.split(order, range(TOGETHER, len(order), TOGETHER)):
+        places, _, active = _in_step(starts[some], lengths[some])
+        likelihood += _add_counts(counts, model, classes[places], active.tolist())
+    return counts, likelihood
+
+
+def _add_counts(
+    counts: np.ndarray, model: MarkovModel, seen: np.ndarray, active: list[int]
+) -> float:
+    """Add what runs of classes, laid out by step, give to ``counts``; their log likelihood.
+
+    Arrays have a row for each state, so that numpy works along the words.
+    """
+    seen = seen.astype(np.intp, copy=False)
+    move, emit = model.move.astype("f4"), _emissions(model.emit.astype("f4"), seen)
+    forward, scale = np.empty_like(emit), np.empty(len(seen), "f4")
+    bounds, moved = [0, *np.cumsum(active).tolist()], np.zeros((STATES, STATES))
     for t, n in enumerate(active):
-        a = bounds[t]
-        before = forward[bounds[t - 1] : bounds[t - 1] + n] @ move if t else model.start.astype("f4")
-        now = before * emit[a : a + n]
-        np.matmul(now, ones, out=scale[a : a + n])
-        np.divide(now, scale[a : a + n], out=forward[a : a + n])
-    backward, emit = np.ones_like(forward), emit / scale
-    for t in range(len(active) - 1, 0, -1):
-        a, n = bounds[t], active[t]
-        emit[a : a + n] *= backward[a : a + n]
+        here = slice(bounds[t], bounds[t] + n)
         earlier = slice(bounds[t - 1], bounds[t - 1] + n)
-        np.matmul(emit[a : a + n], move.T, out=backward[earlier])
-        counts[CLASSES + 1 : -1] += forward[earlier].T @ emit[a : a + n]
-    counts[CLASSES + 1 : -1] *= model.move
-    share = forward * backward
-    counts[-1] = share[: active[0]].sum(0)
+        now = move.T @ forward[:, earlier] if t else model.start.astype("f4")[:, None]
+        now = now * emit[:, here]
+        now.sum(0, out=scale[here])
+        np.divide(now, scale[here], out=forward[:, here])
+    backward = np.ones_like(forward)
+    emit /= scale
+    for t in range(len(active) - 1, 0, -1):
+        here = slice(bounds[t], bounds[t] + active[t])
+        earlier = slice(bounds[t - 1], bounds[t - 1] + active[t])
+        emit[:, here] *= backward[:, here]
+        np.matmul(move, emit[:, here], out=backward[:, earlier])
+        moved += forward[:, earlier] @ emit[:, here].T
+    counts[CLASSES + 1 : -1] += moved * model.move
+    forward *= backward
+    counts[-1] += forward[:, : active[0]].sum(1)
     for s in range(STATES):
-        counts[: CLASSES + 1, s] = np.bincount(seen, share[:, s], CLASSES + 1)
-    return counts, float(np.log(scale).sum(dtype="f8"))
+        counts[: CLASSES + 1, s] += np.bincount(seen, forward[s], CLASSES + 1)
+    return float(np.log(scale).sum(dtype="f8"))
 
 
 def log_likelihood(model: MarkovModel, classes: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The natural log probability of each text's classes."""
     starts = np.concatenate([[0], ends[:-1]])
     places, order, active = _in_step(starts, ends - starts)
-    seen, total = classes[places], np.zeros(len(ends))
-    at, state = 0, np.tile(model.start, (len(ends), 1))
-    for t, n in enumerate(active):
-        state = (state[:n] @ model.move if t else state) * model.emit[seen[at : at + n]]
-        scale = state.sum(1, keepdims=True)
+    emit, total = _emissions(model.emit, classes[places]), np.zeros(len(ends))
+    at, state = 0, np.tile(model.start[:, None], len(ends))
+    for t, n in enumerate(active.tolist()):
+        state = (model.move.T @ state[:, :n] if t else state) * emit[:, at : at + n]
+        scale = state.sum(0)
         state /= scale
-        total[:n] += np.log(scale[:, 0])
+        total[:n] += np.log(scale)
         at += n
     found = np.empty(len(ends))
     found[order] = total
@@ -269,19 +290,21 @@ def score(chunks: DataFrame, model: MarkovModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, sizes = shared.value
         room = sizes[:, 0] + 0.5 * (sizes[:, 1] + 1)
-        for row in (b.slice(i, 1).to_pylist()[0] for b in batches for i in range(b.num_rows)):
-            ends, numbers = np.array(row["ends"]), np.frombuffer(row["numbers"], "<u4")
-            classes = np.array(row["classes"])
+        for row in (b.slice(i, 1) for b in batches for i in range(b.num_rows)):
+            numbers = np.frombuffer(row["numbers"][0].as_py(), "<u4")
+            ends, classes, places, counts = (
+                row[c][0].values.to_numpy() for c in ("ends", "classes", "places", "counts")
+            )
             count = np.zeros(len(classes))
-            count[row["places"]] = row["counts"]
+            count[places] = counts
             base = np.log10((count + 0.5) / (total + 0.5 * (distinct + 1)))
             within = np.log10((count + 0.5) / room[classes])
             starts = np.concatenate([[0], ends[:-1]])
             sums = [np.add.reduceat(x[numbers], starts) for x in (base, within)]
             hidden = log_likelihood(model, classes[numbers], ends) / np.log(10)
             columns = [
-                pa.array(row["doc_ids"], pa.int64()),
-                pa.array(row["held_out"], pa.bool_()),
+                row["doc_ids"][0].values,
+                row["held_out"][0].values,
                 pa.array(ends - starts),
                 pa.array(np.add.reduceat((count > 0)[numbers].astype("i8"), starts)),
                 pa.array(np.full(len(ends), total)),
