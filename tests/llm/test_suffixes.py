@@ -45,3 +45,18 @@ def test_passages_across_pieces_of_a_long_text_are_found(spark):
     docs = spark.createDataFrame([(1, long), (2, f"[{passage}]")], "doc_id long, text string")
     rows = suffixes.cut_repeats(docs).select("doc_id", "cut.n_removed", "cut.n_spans").collect()
     assert sorted(map(tuple, rows)) == [(1, 600, 1), (2, 600, 1)]
+
+
+def test_texts_pass_in_small_batches(spark, monkeypatch):
+    name, seen, search = suffixes.BATCH[0], [], suffixes.repeated_runs
+    before = spark.conf.get(name)
+
+    def watched(texts):
+        seen.append(int(spark.conf.get(name)))
+        return search(texts)
+
+    monkeypatch.setattr(suffixes, "repeated_runs", watched)
+    docs = spark.createDataFrame([(1, "ab" * 300), (2, "ab" * 300)], "doc_id long, text string")
+    assert [r.n for r in suffixes.cut_repeats(docs).select("cut.n_removed").toDF("n").collect()] == [600, 600]
+    assert max(seen) <= 1000
+    assert spark.conf.get(name) == before
